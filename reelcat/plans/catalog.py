@@ -8,8 +8,10 @@ The chain, per crawl:
 
 Both run types go through one plan: each row's ``run_type`` picks its
 requested clip type and bounds, and only condensed crawls take their opponent
-from the full-game feed.  Asking for one run type filters ``run_type`` at the
-Parquet scan, so the other type's pages are never read.
+from the full-game feed.  A job for one run type restricts the rows only after
+deduplication: which fetch of a page counts, which pages a crawl follows and
+which listing of a clip is first are decided over all fetched pages, whatever
+run type a repeated fetch was made for.
 """
 
 from __future__ import annotations
@@ -46,16 +48,12 @@ def standard_params(team_name=None, start_date=None, end_date=None) -> dict[str,
 class Inputs:
     """The input tables of a catalog run, read lazily with pruned columns."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, run_types=P.RUN_TYPES):
+    def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
-        self.run_types = tuple(run_types)
 
     def search_pages(self) -> DataFrame:
-        df = self.t("search_pages")
-        if set(self.run_types) != set(P.RUN_TYPES):
-            df = df.where(F.col("run_type").isin(*self.run_types))
-        return df
+        return self.t("search_pages")
 
     def page_facts(self) -> DataFrame:
         return S.search_page_facts(self.search_pages())
@@ -76,10 +74,7 @@ class Inputs:
         return self.t("team_channels")
 
     def landed_cards(self) -> DataFrame:
-        df = self.t("landed_cards")
-        if set(self.run_types) != set(P.RUN_TYPES):
-            df = df.where(F.col("run_type").isin(*self.run_types))
-        return df
+        return self.t("landed_cards")
 
 
 @dataclass
@@ -103,6 +98,16 @@ class CatalogStages:
     def catalog(self) -> DataFrame:
         return self.accepted.select(*CATALOG_COLUMNS)
 
+    def only(self, run_type: str | None) -> "CatalogStages":
+        """The same stages restricted to rows of one run type (all when ``None``)."""
+        if run_type is None:
+            return self
+
+        def keep(df):
+            return None if df is None else df.where(F.col("run_type") == run_type)
+        return CatalogStages(fields=keep(self.fields), clips=keep(self.clips), deduped=keep(self.deduped),
+                             dated=keep(self.dated), labelled=keep(self.labelled))
+
     def rejects(self) -> DataFrame:
         bad = (self.labelled.where(F.col("reject_code").isNotNull())
                .select(*REJECT_COLUMNS))
@@ -148,14 +153,6 @@ def crawl_stages(inputs: Inputs, params: dict[str, RunParams]) -> CatalogStages:
     return stages_from_cards(kept_cards(inputs, budgets.pop()), inputs, params)
 
 
-def catalog_for(spark: SparkSession, tables_dir: str, run_type: str,
-                params: RunParams | None = None) -> DataFrame:
-    """Accepted catalog rows of one run type's crawls."""
-    inputs = Inputs(spark, tables_dir, run_types=(run_type,))
-    p = params or catalog_params(run_type)
-    return crawl_stages(inputs, {run_type: p}).catalog()
-
-
 def both_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted rows of the standing full-game and condensed-game runs."""
     return crawl_stages(Inputs(spark, tables_dir), standard_params()).catalog()

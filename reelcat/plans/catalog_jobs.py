@@ -26,9 +26,9 @@ CATALOG_FIELDS = [c for c in CATALOG_COLUMNS if c != "crawl_id"]
 
 
 def _stages(spark, tables_dir, run_type=None, **param_changes) -> tuple[CatalogStages, dict]:
-    run_types = (run_type,) if run_type else P.RUN_TYPES
-    params = {t: catalog_params(t, **param_changes) for t in run_types}
-    return crawl_stages(Inputs(spark, tables_dir, run_types=run_types), params), params
+    """Stages of both standing runs, restricted to ``run_type`` when given."""
+    params = {t: catalog_params(t, **param_changes) for t in P.RUN_TYPES}
+    return crawl_stages(Inputs(spark, tables_dir), params).only(run_type), params
 
 
 def run_catalog(spark: SparkSession, stages: CatalogStages, out_dir: str, with_feed: bool) -> dict:

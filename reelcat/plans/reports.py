@@ -143,17 +143,15 @@ def full_without_condensed(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     feed = (inputs.feed().where(F.col("clip_type") == P.FULL_GAME)
             .select("home_team_name", "clip_date", "away_team_name").distinct())
-    cond = (crawl_stages(Inputs(spark, tables_dir, run_types=(P.CONDENSED_GAME,)),
-                         {P.CONDENSED_GAME: standard_params()[P.CONDENSED_GAME]}).accepted
+    cond = (crawl_stages(inputs, standard_params()).only(P.CONDENSED_GAME).accepted
             .select("home_team_name", "clip_date", "away_team_name"))
     return feed.join(cond, ["home_team_name", "clip_date", "away_team_name"], "left_anti")
 
 
 def visiting_channel_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Condensed clips uploaded by the visiting team's channel, unresolvable by the feed lookup."""
-    inputs = Inputs(spark, tables_dir, run_types=(P.CONDENSED_GAME,))
-    params = {P.CONDENSED_GAME: standard_params()[P.CONDENSED_GAME]}
-    stages = crawl_stages(inputs, params)
+    inputs = Inputs(spark, tables_dir)
+    stages = crawl_stages(inputs, standard_params()).only(P.CONDENSED_GAME)
     dated = K.attach_dates(stages.deduped, inputs.dates()).where(
         (F.col("clip_type") == P.CONDENSED_GAME) & F.col("clip_date").isNotNull())
     feed = inputs.feed()
