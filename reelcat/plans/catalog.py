@@ -46,24 +46,55 @@ def standard_params(team_name=None, start_date=None, end_date=None) -> dict[str,
 
 
 class Inputs:
-    """The input tables of a catalog run, read lazily with pruned columns."""
+    """The input tables of a catalog run, read lazily with pruned columns.
+
+    Parsed pages are written once per ``Inputs`` on first use: several steps
+    read them (the page budget alone aggregates them three ways), and without
+    a stored copy each step would parse the HTML again.  The stored rows are
+    small (extracted strings only) and also cut the lineage back to the raw
+    pages, so a lost executor never re-parses them.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
+        self._facts = None
+        self._detail_dates = None
+        self._parsed_dir = None
 
     def search_pages(self) -> DataFrame:
         return self.t("search_pages")
 
+    def _store(self, df: DataFrame, name: str) -> DataFrame:
+        from reelcat.plans.sinks import stored
+        from reelcat.session import new_run_dir
+        if self._parsed_dir is None:
+            self._parsed_dir = new_run_dir(self.spark, "parsed_pages")
+        return stored(self.spark, df, f"{self._parsed_dir}/{name}")
+
     def page_facts(self) -> DataFrame:
-        return S.search_page_facts(self.search_pages())
+        """One row per fetched search page (earliest fetch), stored on first use."""
+        if self._facts is None:
+            self._facts = self._store(S.search_page_facts(self.search_pages()), "page_facts")
+        return self._facts
 
     def detail_dates(self) -> DataFrame:
-        return S.extract_detail_dates(self.t("detail_pages"))
+        """Date text per clip page (earliest fetch), stored on first use."""
+        if self._detail_dates is None:
+            self._detail_dates = self._store(S.extract_detail_dates(self.t("detail_pages")), "detail_dates")
+        return self._detail_dates
 
     def dates(self) -> DataFrame:
         return K.parse_dates(self.detail_dates())
 
+    def store_parsed(self, out_dir: str, search: bool = True) -> "Inputs":
+        """Parse the fetched pages now, into ``out_dir`` next to a job's other outputs."""
+        self._parsed_dir = out_dir
+        if search:
+            self.page_facts()
+        self.detail_dates()
+        return self
+
     def feed(self) -> DataFrame:
         return K.read_feed(self.t("game_feed"))
 

@@ -25,10 +25,17 @@ from reelcat.session import new_run_dir
 CATALOG_FIELDS = [c for c in CATALOG_COLUMNS if c != "crawl_id"]
 
 
-def _stages(spark, tables_dir, run_type=None, **param_changes) -> tuple[CatalogStages, dict]:
-    """Stages of both standing runs, restricted to ``run_type`` when given."""
+def _stages(spark, tables_dir, run_type=None, store_in=None, **param_changes) -> tuple[CatalogStages, dict]:
+    """Stages of both standing runs, restricted to ``run_type`` when given.
+
+    With ``store_in`` the parsed pages are stored there first, for jobs that
+    write several outputs from one parse.
+    """
     params = {t: catalog_params(t, **param_changes) for t in P.RUN_TYPES}
-    return crawl_stages(Inputs(spark, tables_dir), params).only(run_type), params
+    inputs = Inputs(spark, tables_dir)
+    if store_in:
+        inputs.store_parsed(store_in)
+    return crawl_stages(inputs, params).only(run_type), params
 
 
 def run_catalog(spark: SparkSession, stages: CatalogStages, out_dir: str, with_feed: bool) -> dict:
@@ -63,15 +70,17 @@ def full_game_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the catalog, the rejects, the malformed-card quarantine and the CSV
     feed that condensed-game runs read back.
     """
-    stages, _ = _stages(spark, tables_dir, P.FULL_GAME)
-    paths = run_catalog(spark, stages, new_run_dir(spark, "full_game_catalog"), with_feed=True)
+    out = new_run_dir(spark, "full_game_catalog")
+    stages, _ = _stages(spark, tables_dir, P.FULL_GAME, store_in=out)
+    paths = run_catalog(spark, stages, out, with_feed=True)
     return spark.read.parquet(paths["catalog"]).select(*CATALOG_COLUMNS)
 
 
 def condensed_game_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated condensed-game catalog, opponents taken from the exported feed."""
-    stages, _ = _stages(spark, tables_dir, P.CONDENSED_GAME)
-    paths = run_catalog(spark, stages, new_run_dir(spark, "condensed_game_catalog"), with_feed=False)
+    out = new_run_dir(spark, "condensed_game_catalog")
+    stages, _ = _stages(spark, tables_dir, P.CONDENSED_GAME, store_in=out)
+    paths = run_catalog(spark, stages, out, with_feed=False)
     return spark.read.parquet(paths["catalog"]).select(*CATALOG_COLUMNS)
 
 
@@ -198,10 +207,11 @@ def catalog_from_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     Repeated deliveries of a card count once.  Writes the malformed-card
     quarantine and the rejects next to the catalog.
     """
-    inputs = Inputs(spark, tables_dir)
+    out = new_run_dir(spark, "catalog_from_cards")
+    inputs = Inputs(spark, tables_dir).store_parsed(out, search=False)
     cards = landed_card_rows(inputs.landed_cards())
     stages = stages_from_cards(cards, inputs, standard_params())
-    paths = run_catalog(spark, stages, new_run_dir(spark, "catalog_from_cards"), with_feed=False)
+    paths = run_catalog(spark, stages, out, with_feed=False)
     return spark.read.parquet(paths["catalog"]).select(*CATALOG_COLUMNS)
 
 

@@ -84,13 +84,26 @@ def _parse_detail_batches(batches):
         )
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan has fewer splits than cores.
+
+    The Python parse is the costly step, so a small input read as one or two
+    splits would leave most cores idle.  Large inputs already have many more
+    splits than cores; they are left as read, so their bodies never shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def search_page_fetches(search_pages: DataFrame) -> DataFrame:
     """One row per fetch with a body: pager texts and the cards in page order."""
     ship_package(search_pages.sparkSession)
     bodies = (search_pages.where(F.col("html").isNotNull())
               .select("crawl_id", "run_type", "page_no", "fetched_at",
                       F.xxhash64("html").alias("body_hash"), "html"))
-    return bodies.mapInArrow(_parse_search_batches, SEARCH_FETCH_SCHEMA)
+    return spread_for_python(bodies).mapInArrow(_parse_search_batches, SEARCH_FETCH_SCHEMA)
 
 
 def search_page_facts(search_pages: DataFrame) -> DataFrame:
@@ -136,7 +149,7 @@ def detail_fetches(detail_pages: DataFrame) -> DataFrame:
     ship_package(detail_pages.sparkSession)
     bodies = (detail_pages.where(F.col("html").isNotNull())
               .select("url", "fetched_at", F.xxhash64("html").alias("body_hash"), "html"))
-    return bodies.mapInArrow(_parse_detail_batches, DETAIL_FETCH_SCHEMA)
+    return spread_for_python(bodies).mapInArrow(_parse_detail_batches, DETAIL_FETCH_SCHEMA)
 
 
 def extract_detail_dates(detail_pages: DataFrame) -> DataFrame:
