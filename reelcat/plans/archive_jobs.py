@@ -14,6 +14,33 @@ from reelcat.plans import sinks
 from reelcat.plans.catalog import Inputs, both_catalogs
 from reelcat.session import new_run_dir
 
+# DuckDB statements of the archive listing jobs, over the input tables as
+# views; tests compare the Spark jobs with them.
+FILE_PRESENCE_SQL = """
+SELECT file_name,
+       bool_or(location = 'tmp' AND size_bytes > 0) AS in_tmp,
+       bool_or(location = 'output' AND size_bytes > 0) AS in_output
+FROM archive_files
+GROUP BY file_name
+"""
+
+EMPTY_FILES_SQL = """
+SELECT location, file_name, max(modified_at) AS modified_at
+FROM archive_files
+WHERE size_bytes = 0
+GROUP BY location, file_name
+"""
+
+VIDEOS_IN_BOTH_PLACES_SQL = """
+SELECT file_name,
+       max(CASE WHEN location = 'tmp' THEN size_bytes END) AS tmp_bytes,
+       max(CASE WHEN location = 'output' THEN size_bytes END) AS output_bytes
+FROM archive_files
+WHERE size_bytes > 0 AND suffix(file_name, '.mp4')
+GROUP BY file_name
+HAVING tmp_bytes IS NOT NULL AND output_bytes IS NOT NULL
+"""
+
 
 def _paths(spark, tables_dir):
     inputs = Inputs(spark, tables_dir)

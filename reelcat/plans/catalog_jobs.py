@@ -22,6 +22,50 @@ from reelcat.plans.catalog import (CATALOG_COLUMNS, REJECT_COLUMNS, CatalogStage
                                    crawl_stages, standard_params, stages_from_cards)
 from reelcat.session import new_run_dir
 
+# DuckDB statements of the feed jobs, over the input tables as views; tests
+# compare the Spark jobs with them.
+_TYPED_FEED_SQL = """
+WITH parts AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(year, '[0-9]+') THEN try_cast(year AS INTEGER) END AS y,
+         CASE WHEN regexp_full_match(month, '[0-9]+') THEN try_cast(month AS INTEGER) END AS m,
+         CASE WHEN regexp_full_match(day, '[0-9]+') THEN try_cast(day AS INTEGER) END AS d
+  FROM game_feed
+), typed AS (
+  SELECT feed_line AS feed_order, clip_id, clip_type, url,
+         CASE WHEN regexp_full_match(length, '[+-]?[0-9]+') THEN try_cast(length AS BIGINT) END AS length,
+         channel_path, home_team_name, away_team_name,
+         try(make_date(y, m, d)) AS clip_date, y AS year, m AS month, d AS day,
+         coalesce(clip_id = 'clip_id' AND clip_type = 'clip_type' AND url = 'url' AND length = 'length'
+                  AND channel_path = 'channel_path' AND home_team_name = 'home_team_name'
+                  AND away_team_name = 'away_team_name' AND year = 'year' AND month = 'month'
+                  AND day = 'day', false) AS is_header
+  FROM parts
+)
+"""
+
+USABLE_FEED_ROWS_SQL = _TYPED_FEED_SQL + """
+SELECT feed_order, clip_id, clip_type, url, length, channel_path, home_team_name, away_team_name,
+       clip_date, year, month, day
+FROM typed
+WHERE clip_date IS NOT NULL AND NOT is_header
+"""
+
+DROPPED_FEED_ROWS_SQL = _TYPED_FEED_SQL + """
+SELECT feed_order AS feed_line, CASE WHEN is_header THEN 'header' ELSE 'bad_date' END AS reason
+FROM typed
+WHERE clip_date IS NULL OR is_header
+"""
+
+FEED_OPPONENT_CONFLICTS_SQL = _TYPED_FEED_SQL + """
+SELECT home_team_name, clip_date, count(DISTINCT away_team_name) AS opponents,
+       arg_min_null(away_team_name, feed_order) AS first_opponent, count(*) AS rows
+FROM typed
+WHERE clip_date IS NOT NULL AND NOT is_header
+GROUP BY home_team_name, clip_date
+HAVING count(DISTINCT away_team_name) >= 2
+"""
+
 CATALOG_FIELDS = [c for c in CATALOG_COLUMNS if c != "crawl_id"]
 
 

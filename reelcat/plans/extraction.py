@@ -18,6 +18,26 @@ from reelcat.sources import pages as S
 # League word of the search query used for search addresses.
 LEAGUE_WORD = "HANUL"
 
+# DuckDB statements of the fetch and address jobs over the input tables as
+# views; tests compare the Spark jobs with them.
+REPEATED_FETCHES_SQL = """
+SELECT 'search' AS kind, crawl_id || '#' || CAST(page_no AS VARCHAR) AS page_key,
+       count(*) AS fetches, count(DISTINCT html) AS bodies
+FROM search_pages GROUP BY crawl_id, page_no HAVING count(*) >= 2
+UNION ALL
+SELECT 'detail' AS kind, url AS page_key, count(*) AS fetches, count(DISTINCT html) AS bodies
+FROM detail_pages GROUP BY url HAVING count(*) >= 2
+"""
+
+SEARCH_ADDRESSES_SQL = """
+SELECT run_type, page_no,
+       'https://tv.example.org/search/clip?query='
+       || url_encode(CASE run_type WHEN 'full_game' THEN '"풀영상" "HANUL리그"'
+                                   WHEN 'condensed_game' THEN '"[전체HL]" "HANUL리그"' END)
+       || '&sort=date&isTag=false&page=' || CAST(page_no AS VARCHAR) AS url
+FROM (SELECT DISTINCT run_type, page_no FROM search_pages)
+"""
+
 
 def _all_cards(spark, tables_dir) -> DataFrame:
     return S.extract_cards(Inputs(spark, tables_dir).search_pages())

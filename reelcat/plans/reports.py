@@ -15,6 +15,17 @@ from reelcat.params import CATALOG_PAGES, resolve_params
 from reelcat.plans.catalog import Inputs, both_catalogs, crawl_stages, standard_params
 from reelcat.sources import pages as S
 
+# DuckDB statement of the late-card report over the input tables as views;
+# tests compare the Spark job with it.
+LATE_CARDS_SQL = """
+WITH cards AS (SELECT DISTINCT * FROM landed_cards),
+first_card AS (SELECT crawl_id, page_no, min(landed_at) AS t0 FROM cards GROUP BY crawl_id, page_no)
+SELECT crawl_id, page_no, pos, landed_at,
+       (epoch_us(landed_at) - epoch_us(t0)) / 3600000000.0 AS delay_hours
+FROM cards JOIN first_card USING (crawl_id, page_no)
+WHERE landed_at > t0 + INTERVAL 24 HOUR
+"""
+
 
 def _canonical_cards(df: DataFrame, seen_col: str) -> DataFrame:
     path = X.link_path("href")
