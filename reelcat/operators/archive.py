@@ -33,11 +33,11 @@ def league_name(channels: DataFrame) -> str:
     return row[0][0]
 
 
-def unique_clips(catalog: DataFrame) -> DataFrame:
-    """One catalog row per url (crawls accepting the same clip agree on its fields)."""
-    others = [c for c in CATALOG_FIELDS if c != "url"]
-    first = catalog.groupBy("url").agg(F.min(F.struct(*others)).alias("c"))
-    return first.select("url", *[F.col(f"c.{c}").alias(c) for c in others])
+def unique_clips(catalog: DataFrame, key=("url",)) -> DataFrame:
+    """One catalog row per ``key`` (crawls accepting the same clip agree on its fields)."""
+    others = [c for c in CATALOG_FIELDS if c not in key]
+    first = catalog.groupBy(*key).agg(F.min(F.struct(*others)).alias("c"))
+    return first.select(*key, *[F.col(f"c.{c}").alias(c) for c in others])
 
 
 def display_title(clip_type="clip_type"):
@@ -142,8 +142,9 @@ def download_worklist(plan: DataFrame) -> DataFrame:
 
 
 def tag_worklist(plan: DataFrame, tags: DataFrame) -> DataFrame:
-    todo = plan.where("tag").select("video_file")
-    return (todo.join(tags.select("video_file", "tag", "value"), "video_file")
+    """Tags to write per video that is, or will be, in temp: the plan's clip's four tags."""
+    todo = plan.where("tag").select("url", "video_file")
+    return (todo.join(tags.select("url", "video_file", "tag", "value"), ["url", "video_file"])
             .select(F.concat(F.lit(P.TMP_PREFIX), "video_file").alias("file"), "tag", "value"))
 
 

@@ -237,7 +237,7 @@ def write_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stages, _ = _stages(spark, tables_dir)
     out = f"{new_run_dir(spark, 'write_catalog_table')}/catalog"
-    rows = sinks.stored(spark, A.unique_clips(stages.catalog()), f"{out}_input")
+    rows = sinks.stored(spark, A.unique_clips(stages.catalog(), key=("clip_type", "url")), f"{out}_input")
     for _ in range(2):
         (rows.select(*CATALOG_FIELDS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
