@@ -58,9 +58,10 @@ def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
     ``feed_line``.  A repeated header line is kept as a row, for
     :func:`reelcat.operators.clips.read_feed` to drop.
     """
+    # No text stands for NULL, so a quoted empty value reads back as empty text.
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("nullValue", "\u0000").option("mode", "PERMISSIVE").csv(path))
     cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in FEED_FIELDS]
     return raw.select(F.monotonically_increasing_id().alias("feed_line"), *cols)
 

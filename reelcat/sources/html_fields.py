@@ -237,10 +237,10 @@ class _SearchPageWalker(_TreeWalker):
         top = len(self.stack) - 1
         for card in self.open_cards:
             length = card.length
-            if length.depth == top and length.value is None:
+            if length.depth >= 0 and length.depth == top and length.value is None:
                 length.value = data
         cur = self.current
-        if cur.depth == top and cur.value is None:
+        if cur.depth >= 0 and cur.depth == top and cur.value is None:
             cur.value = data
 
     def closing(self, node, depth):
@@ -283,7 +283,7 @@ class _DetailPageWalker(_TreeWalker):
 
     def text(self, data):
         date = self.date
-        if date.depth == len(self.stack) - 1 and date.value is None:
+        if date.depth >= 0 and date.depth == len(self.stack) - 1 and date.value is None:
             date.value = data
             raise _StopParsing
 
