@@ -78,6 +78,11 @@ def archive_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_plan(spark, tables_dir).select(*A.PLAN_COLUMNS)
 
 
+def archive_plan_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive plan of a dry run: every accepted clip listed, no action taken."""
+    return stored_plan(spark, tables_dir, dry_run=True).select(*A.PLAN_COLUMNS)
+
+
 def archive_plan_same_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive plan when temp and output are one folder."""
     return stored_plan(spark, tables_dir, same_dirs=True).select(*A.PLAN_COLUMNS)

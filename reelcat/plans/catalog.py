@@ -61,6 +61,7 @@ class Inputs:
         self._facts = None
         self._detail_dates = None
         self._parsed_dir = None
+        self._feed_source = None
 
     def search_pages(self) -> DataFrame:
         return self.t("search_pages")
@@ -96,7 +97,14 @@ class Inputs:
         return self
 
     def feed(self) -> DataFrame:
-        return K.read_feed(self.t("game_feed"))
+        """Usable full-game feed rows: the exported feed table, or a feed set by :meth:`use_feed`."""
+        source = self._feed_source if self._feed_source is not None else self.t("game_feed")
+        return K.read_feed(source)
+
+    def use_feed(self, feed_lines: DataFrame) -> "Inputs":
+        """Take opponents from ``feed_lines`` (shaped as ``game_feed``), e.g. a feed this run wrote."""
+        self._feed_source = feed_lines
+        return self
 
     def aliases(self) -> DataFrame:
         return self.t("team_aliases")

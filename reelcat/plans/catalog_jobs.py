@@ -128,6 +128,24 @@ def condensed_game_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["catalog"]).select(*CATALOG_COLUMNS)
 
 
+def condensed_from_written_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condensed-game catalog whose opponents come from the CSV feed the full-game run wrote.
+
+    This is the hand-over between the two runs as a crawler does it: the
+    full-game run exports its accepted clips as the CSV feed, and the
+    condensed run reads that file back by header name for its opponent
+    lookup, instead of a previously exported feed table.
+    """
+    out = new_run_dir(spark, "condensed_from_written_feed")
+    params = {t: catalog_params(t) for t in P.RUN_TYPES}
+    inputs = Inputs(spark, tables_dir).store_parsed(out)
+    full = crawl_stages(inputs, params).only(P.FULL_GAME)
+    feed_path = sinks.write_feed(full.accepted.select(*CATALOG_COLUMNS, "page_no", "pos"), f"{out}/feed_csv")
+    inputs.use_feed(sinks.read_csv_feed(spark, feed_path))
+    condensed = crawl_stages(inputs, params).only(P.CONDENSED_GAME)
+    return sinks.stored(spark, condensed.catalog(), f"{out}/catalog")
+
+
 def clip_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every card of both runs that did not reach the catalog, with its first failed rule."""
     stages, _ = _stages(spark, tables_dir)
