@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelcat import profile as P
 from reelcat.functions import expressions as X
+from reelcat.operators.lookup import lookup_side
 
 CLIP_FIELDS = ["clip_id", "clip_type", "url", "length", "channel_path", "home_team_name",
                "away_team_name"]
@@ -100,7 +101,7 @@ def fill_opponent(dated: DataFrame, feed: DataFrame) -> DataFrame:
     A dated clip with no such game gets the unknown-team name; undated clips
     keep their away team.  Each clip stays one row.
     """
-    firsts = first_opponents(feed)
+    firsts = lookup_side(first_opponents(feed))
     joined = dated.join(firsts, ["home_team_name", "clip_date"], "left")
     away = (F.when(F.col("clip_date").isNull(), F.col("away_team_name"))
             .otherwise(F.coalesce("feed_away", F.lit(P.UNKNOWN_TEAM))))

@@ -15,7 +15,8 @@ def lookup_side(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     Larger tables are returned unmarked, so the join falls back to a shuffle
     join that adaptive execution can still convert or split at run time.
     """
-    key = (lookup.semanticHash(), max_rows)
+    # The files read are part of the key: a rewritten table has new file names.
+    key = (lookup.semanticHash(), tuple(sorted(lookup.inputFiles())), max_rows)
     rows = _ROW_COUNTS.get(key)
     if rows is None:
         rows = lookup.limit(max_rows + 1).count()

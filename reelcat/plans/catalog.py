@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reelcat import profile as P
 from reelcat.operators import cards as C
 from reelcat.operators import clips as K
+from reelcat.operators.lookup import lookup_side
 from reelcat.operators.paging import kept_pages
 from reelcat.operators.validate import Requested, label_rejects
 from reelcat.params import RunParams, catalog_params
@@ -158,8 +159,14 @@ class CatalogStages:
 
 
 def fill_condensed_opponents(dated: DataFrame, feed: DataFrame) -> DataFrame:
-    """Opponent lookup for rows of condensed-game crawls; other rows unchanged."""
-    firsts = K.first_opponents(feed)
+    """Opponent lookup for rows of condensed-game crawls; other rows unchanged.
+
+    The first-opponent table has one row per home team and day, so it is
+    bounded by the teams and the season span, not by the crawl size; it is
+    broadcast after a size check and the clips never shuffle for the lookup
+    (undated clips, all with a NULL date, would otherwise meet in one task).
+    """
+    firsts = lookup_side(K.first_opponents(feed))
     joined = dated.join(firsts, ["home_team_name", "clip_date"], "left")
     use_feed = (F.col("run_type") == P.CONDENSED_GAME) & F.col("clip_date").isNotNull()
     away = F.when(use_feed, F.coalesce("feed_away", F.lit(P.UNKNOWN_TEAM))).otherwise(F.col("away_team_name"))

@@ -257,7 +257,8 @@ def write_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'write_catalog_table')}/catalog"
     rows = sinks.stored(spark, A.unique_clips(stages.catalog(), key=("clip_type", "url")), f"{out}_input")
     for _ in range(2):
-        (rows.select(*CATALOG_FIELDS).write.mode("overwrite")
+        # One task per table partition, so each partition is one file.
+        (rows.select(*CATALOG_FIELDS).repartition("clip_type", "year", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("clip_type", "year", "month").parquet(out))
     return spark.read.parquet(out).select(*CATALOG_FIELDS)
