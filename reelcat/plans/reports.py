@@ -18,7 +18,7 @@ from reelcat.sources import pages as S
 # DuckDB statement of the late-card report over the input tables as views;
 # tests compare the Spark job with it.
 LATE_CARDS_SQL = """
-WITH cards AS (SELECT DISTINCT * FROM landed_cards),
+WITH cards AS (SELECT DISTINCT crawl_id, page_no, pos, landed_at FROM landed_cards),
 first_card AS (SELECT crawl_id, page_no, min(landed_at) AS t0 FROM cards GROUP BY crawl_id, page_no)
 SELECT crawl_id, page_no, pos, landed_at,
        (epoch_us(landed_at) - epoch_us(t0)) / 3600000000.0 AS delay_hours
@@ -98,7 +98,9 @@ def unlisted_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed cards that arrived more than a day after the first card of their page."""
-    landed = _distinct_landed(Inputs(spark, tables_dir))
+    # Deliveries of one card at one instant are one row, whatever else they carry.
+    landed = (Inputs(spark, tables_dir).t("landed_cards", "crawl_id", "page_no", "pos", "landed_at")
+              .distinct())
     t0 = landed.groupBy("crawl_id", "page_no").agg(F.min("landed_at").alias("t0"))
     delay = (F.unix_micros("landed_at") - F.unix_micros("t0")) / F.lit(3_600_000_000.0)
     return (landed.join(t0, ["crawl_id", "page_no"])
