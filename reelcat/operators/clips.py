@@ -7,7 +7,7 @@ task, not one group gathered in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat import profile as P
@@ -90,9 +90,19 @@ def feed_quarantine(game_feed: DataFrame) -> DataFrame:
 
 
 def first_opponents(feed: DataFrame) -> DataFrame:
-    """``(home_team_name, clip_date, feed_away)``: away team of the first feed row per game."""
+    """``(home_team_name, clip_date, feed_away, feed_hit)``: away team of the first feed row per game.
+
+    ``feed_hit`` is always true; after a left join it tells a feed row whose
+    opponent is NULL apart from no feed row at all.
+    """
     return (feed.groupBy("home_team_name", "clip_date")
-            .agg(F.min_by("away_team_name", "feed_order").alias("feed_away")))
+            .agg(F.min_by("away_team_name", "feed_order").alias("feed_away"))
+            .withColumn("feed_hit", F.lit(True)))
+
+
+def opponent_from_feed() -> Column:
+    """After joining :func:`first_opponents`: the feed's opponent, or the unknown team when none."""
+    return F.when(F.col("feed_hit").isNull(), F.lit(P.UNKNOWN_TEAM)).otherwise(F.col("feed_away"))
 
 
 def fill_opponent(dated: DataFrame, feed: DataFrame) -> DataFrame:
@@ -103,9 +113,8 @@ def fill_opponent(dated: DataFrame, feed: DataFrame) -> DataFrame:
     """
     firsts = lookup_side(first_opponents(feed))
     joined = dated.join(firsts, ["home_team_name", "clip_date"], "left")
-    away = (F.when(F.col("clip_date").isNull(), F.col("away_team_name"))
-            .otherwise(F.coalesce("feed_away", F.lit(P.UNKNOWN_TEAM))))
-    return joined.withColumn("away_team_name", away).drop("feed_away").select(*dated.columns)
+    away = F.when(F.col("clip_date").isNull(), F.col("away_team_name")).otherwise(opponent_from_feed())
+    return joined.withColumn("away_team_name", away).select(*dated.columns)
 
 
 def feed_conflicts(feed: DataFrame) -> DataFrame:

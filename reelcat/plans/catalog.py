@@ -169,8 +169,8 @@ def fill_condensed_opponents(dated: DataFrame, feed: DataFrame) -> DataFrame:
     firsts = lookup_side(K.first_opponents(feed))
     joined = dated.join(firsts, ["home_team_name", "clip_date"], "left")
     use_feed = (F.col("run_type") == P.CONDENSED_GAME) & F.col("clip_date").isNotNull()
-    away = F.when(use_feed, F.coalesce("feed_away", F.lit(P.UNKNOWN_TEAM))).otherwise(F.col("away_team_name"))
-    return joined.withColumn("away_team_name", away).drop("feed_away").select(*dated.columns)
+    away = F.when(use_feed, K.opponent_from_feed()).otherwise(F.col("away_team_name"))
+    return joined.withColumn("away_team_name", away).select(*dated.columns)
 
 
 def stages_from_cards(cards: DataFrame, inputs: Inputs, params: dict[str, RunParams],

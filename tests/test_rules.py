@@ -333,14 +333,15 @@ def test_archive_plan_all_file_states(spark, same):
 def test_fill_opponent_first_row_wins(spark):
     feed = spark.createDataFrame(
         [(3, "Nuri Owls", "MK Stallions", D16), (1, "Nuri Owls", "JB Foxes", D16),
-         (2, "Nuri Owls", "GW Rangers", D16), (4, "DH Titans", "Nuri Owls", D16)],
+         (2, "Nuri Owls", "GW Rangers", D16), (4, "DH Titans", "Nuri Owls", D16),
+         (5, "DH Titans", None, dt.date(2020, 5, 17))],
         "feed_order bigint, home_team_name string, away_team_name string, clip_date date")
     dated = spark.createDataFrame(
         [("a", "Nuri Owls", D16, None), ("b", "JB Foxes", D16, None), ("c", "Nuri Owls", None, "kept"),
-         ("d", "Unknown Team", D16, None)],
+         ("d", "Unknown Team", D16, None), ("e", "DH Titans", dt.date(2020, 5, 17), None)],
         "url string, home_team_name string, clip_date date, away_team_name string")
     got = {r["url"]: r["away_team_name"] for r in K.fill_opponent(dated, feed).collect()}
-    assert got == {"a": "JB Foxes", "b": "Unknown Team", "c": "kept", "d": "Unknown Team"}
+    assert got == {"a": "JB Foxes", "b": "Unknown Team", "c": "kept", "d": "Unknown Team", "e": None}
 
 
 # ---------------------------------------------------------------- page budget
