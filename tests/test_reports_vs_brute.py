@@ -250,3 +250,176 @@ def test_archive_plan_and_orphans(spark, tables, world):
              for r in pq.read_table(f"{tables}/archive_files.parquet").to_pylist() if r["file_name"] not in names}
     cols = ["location", "file_name", "size_bytes"]
     assert _rows(archive_jobs.archive_orphans(spark, tables), cols) == _sorted(files)
+
+
+def _plan(tables, world):
+    named, present = _archive(tables, world)
+    plan = {}
+    for u, n in named.items():
+        vt, vo = present[n["video"]]
+        tt, to = present[n["thumb"]]
+        download = not vt and not vo
+        tag = vt or download
+        thumbnail = tag and not tt and not to
+        plan[u] = dict(n, download=download, tag=tag, thumbnail=thumbnail, move_video=tag and not vo,
+                       move_thumbnail=(tt or thumbnail) and not to, published=vo)
+    return plan
+
+
+def test_work_lists(spark, tables, world):
+    plan = _plan(tables, world)
+    want = [(u, p["clip_id"], "tmp/" + p["video"]) for u, p in plan.items() if p["download"]]
+    assert _rows(archive_jobs.download_worklist(spark, tables), ["url", "clip_id", "target"]) == _sorted(want)
+    want = [("tmp/" + p["video"], "tmp/" + p["thumb"], "00:00:03", 640, 1) for p in plan.values() if p["thumbnail"]]
+    cols = ["source", "target", "at", "width", "frames"]
+    assert _rows(archive_jobs.thumbnail_worklist(spark, tables), cols) == _sorted(want)
+    want = []
+    for p in plan.values():
+        if p["tag"]:
+            f = "tmp/" + p["video"]
+            want += [(f, "©ART", p["show"]), (f, "tvsh", p["show"]), (f, "©nam", p["title"]),
+                     (f, "©day", f"{p['clip_date']:%Y-%m-%d}")]
+    assert _rows(archive_jobs.tag_worklist(spark, tables), ["file", "tag", "value"]) == _sorted(want)
+    failed = {r["clip_id"] for r in pq.read_table(f"{tables}/thumbnail_failures.parquet").to_pylist()}
+    want = []
+    for p in plan.values():
+        if p["clip_id"] in failed:
+            continue
+        if p["move_video"]:
+            want.append(("video", "tmp/" + p["video"], "output/" + p["video"]))
+        if p["move_thumbnail"]:
+            want.append(("thumbnail", "tmp/" + p["thumb"], "output/" + p["thumb"]))
+    assert _rows(archive_jobs.publish_worklist(spark, tables), ["asset", "src", "dst"]) == _sorted(want)
+
+
+def test_season_archive_report(spark, tables, world):
+    per = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for p in _plan(tables, world).values():
+        row = per[(p["year"], p["clip_type"])]
+        row[0] += 1
+        row[1] += p["published"]
+        row[2] += p["download"]
+        row[3] += p["thumbnail"]
+        row[4] += p["move_video"] or p["move_thumbnail"]
+    want = [(y, t, *v) for (y, t), v in per.items()]
+    cols = ["year", "clip_type", "clips", "published", "downloads", "thumbnails", "moves"]
+    assert _rows(archive_jobs.season_archive_report(spark, tables), cols) == _sorted(want)
+
+
+CAT = ["crawl_id", "clip_id", "clip_type", "url", "length", "channel_path", "home_team_name",
+       "away_team_name", "year", "month", "day"]
+
+
+def test_drop_failed(spark, tables, world):
+    failed = {r["clip_id"] for r in pq.read_table(f"{tables}/thumbnail_failures.parquet").to_pylist()}
+    want = [tuple(a[c] for c in CAT) for a in world["accepted"]
+            if a["run_type"] == "full_game" and a["clip_id"] not in failed]
+    assert _rows(catalog_jobs.drop_failed(spark, tables), CAT) == _sorted(want)
+
+
+def test_team_games_with_files(spark, tables):
+    acc, _, _ = brute.catalog_run(tables, team="JB Foxes", window=(dt.date(2021, 4, 1), dt.date(2021, 10, 31)))
+    want = {(a["url"], a["clip_id"], a["clip_date"], a["home_team_name"], a["away_team_name"])
+            for a in acc if a["run_type"] == "full_game"}
+    cols = ["url", "clip_id", "clip_date", "home_team_name", "away_team_name"]
+    got = catalog_jobs.team_games_with_files(spark, tables)
+    assert _rows(got, cols) == _sorted(want)
+    assert all(r["video_file"].endswith(".mp4") and r["thumbnail_file"].endswith(".jpg") for r in got.collect())
+
+
+def test_crawl_frontier(spark, tables, world):
+    facts = world["facts"]
+    kept = brute.kept_pages(facts, 0)
+    raw = pq.read_table(f"{tables}/search_pages.parquet", columns=["crawl_id", "run_type", "page_no"]).to_pylist()
+    crawls = defaultdict(set)
+    attempted = set()
+    for r in raw:
+        crawls[r["crawl_id"]].add(r["run_type"])
+        attempted.add((r["crawl_id"], r["page_no"]))
+    failed = {k for k in attempted if k not in facts}
+    want = []
+    for c, types in crawls.items():
+        pages = sorted(p for (cc, p) in kept if cc == c)
+        if not pages:
+            due = 1
+        else:
+            f = facts[(c, pages[-1])]
+            due = f["current"] + 1 if f["current"] is not None and f["last"] is not None \
+                and f["current"] != f["last"] else None
+        if due is not None and (c, due) not in failed:
+            want.append(("search", c, min(types), due))
+    aliases, channels = brute.lookups(tables)
+    texts = brute.detail_dates(tables)
+    urls = {brute.card_fields(x, aliases, channels)["url"] for x in brute.card_rows(facts, kept)
+            if brute.card_fields(x, aliases, channels)["malformed_reason"] is None}
+    want += [("detail", None, None, None) + (u,) for u in urls if u not in texts]
+    got = extraction.crawl_frontier(spark, tables)
+    search = [r for r in want if r[0] == "search"]
+    assert _rows(got.where("kind = 'search'"), ["kind", "crawl_id", "run_type", "page_no"]) == _sorted(search)
+    detail = [r for r in want if r[0] == "detail"]
+    assert _rows(got.where("kind = 'detail'"), ["kind", "crawl_id", "run_type", "page_no", "url"]) \
+        == _sorted(detail)
+
+
+def test_approximate_reports_within_tolerance(spark, tables, world):
+    per = defaultdict(set)
+    for c in brute.card_rows(world["facts"]):
+        u, ch = _url(c["href"]), _path(c["channel_href"])
+        if u is not None and ch is not None:
+            per[ch].add(u)
+    for r in pq.read_table(f"{tables}/landed_cards.parquet").to_pylist():
+        u, ch = _url(r["href"]), _path(r["channel_href"])
+        if u is not None and ch is not None:
+            per[ch].add(u)
+    got = {r["channel_path"]: r["approx_clips"] for r in reports.approx_clips_per_channel(spark, tables).collect()}
+    assert set(got) == set(per)
+    for ch, urls in per.items():
+        assert abs(got[ch] - len(urls)) <= 0.05 * len(urls), ch
+
+    aliases, channels = brute.lookups(tables)
+    lengths = defaultdict(dict)
+    for c in brute.card_rows(world["facts"]):
+        f = brute.card_fields(c, aliases, channels)
+        if f["malformed_reason"] is None:
+            lengths[f["clip_type"]][f["url"]] = f["length"]
+    rows = {r["clip_type"]: r for r in reports.length_quantiles(spark, tables).collect()}
+    assert set(rows) == set(lengths)
+    for t, by_url in lengths.items():
+        values = sorted(by_url.values())
+        n = len(values)
+        assert rows[t]["clips"] == n
+        for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
+            v = rows[t][col]
+            exact = max(1, -(-int(q * n * 1000) // 1000))
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * n), (t, col)
+
+
+def test_feeds_and_catalog_table(spark, tables, world):
+    full = [a for a in world["accepted"] if a["run_type"] == "full_game"]
+    fields = CAT[1:]
+    want = [tuple(a[c] for c in fields) for a in full]
+    assert _rows(catalog_jobs.write_feed_json(spark, tables), fields) == _sorted(want)
+    text = [tuple(str(a[c]) for c in fields) for a in full]
+    assert _rows(catalog_jobs.write_feed(spark, tables), fields) == _sorted(text)
+    per_key = {(a["clip_type"], a["url"]): tuple(a[c] for c in fields) for a in world["accepted"]}
+    assert _rows(catalog_jobs.write_catalog_table(spark, tables), fields) == _sorted(per_key.values())
+
+
+def _landed_cards(tables):
+    rows = pq.read_table(f"{tables}/landed_cards.parquet").to_pylist()
+    return [dict(r, seen_at=r["landed_at"]) for r in rows]
+
+
+def test_landed_catalogs(spark, tables):
+    from reelcat.streaming import incremental
+    cards = _landed_cards(tables)
+    acc, _, _ = brute.catalog_run(tables, cards=cards, dedupe=False)
+    fields = CAT[1:]
+    by_url = {a["url"]: tuple(a[c] for c in fields) for a in acc}
+    assert _rows(incremental.incremental_catalog(spark, tables), fields) == _sorted(by_url.values())
+    days = {}
+    for a in sorted(acc, key=lambda a: a["landed_at"]):
+        days[a["url"]] = _utc(a["landed_at"]).date()
+    want = [v + (days[u],) for u, v in by_url.items()]
+    assert _rows(incremental.catalog_upsert(spark, tables), fields + ["last_updated"]) == _sorted(want)
