@@ -13,6 +13,7 @@ from reelcat.operators import archive as A
 from reelcat.plans import sinks
 from reelcat.plans.catalog import Inputs, both_catalogs
 from reelcat.session import new_run_dir
+from reelcat.sources.archive_listing import list_archive
 
 # DuckDB statements of the archive listing jobs, over the input tables as
 # views; tests compare the Spark jobs with them.
@@ -73,6 +74,19 @@ def stored_plan(spark: SparkSession, tables_dir: str, same_dirs=False, dry_run=F
     return sinks.stored(spark, plan, f"{new_run_dir(spark, 'archive_plan')}/plan")
 
 
+def plan_for_folders(spark: SparkSession, tables_dir: str, tmp_dir: str, output_dir: str,
+                     dry_run: bool = False) -> DataFrame:
+    """The archive plan against the live temp and output folders rather than a listing table.
+
+    The same folder for both means one directory (no moves); the plan is
+    written to a run folder and read back.
+    """
+    paths, _, _ = _paths(spark, tables_dir)
+    presence = A.scan_archive(list_archive(spark, tmp_dir, output_dir))
+    plan = A.archive_plan(paths, presence, dry_run=dry_run, same_dirs=tmp_dir == output_dir)
+    return sinks.stored(spark, plan, f"{new_run_dir(spark, 'archive_plan')}/plan").select(*A.PLAN_COLUMNS)
+
+
 def archive_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five pending actions per accepted clip video; the plan table is written."""
     return stored_plan(spark, tables_dir).select(*A.PLAN_COLUMNS)
