@@ -30,6 +30,9 @@ def build_session(master: str = "local[*]", app: str = "reelcat", shuffle_partit
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # HTML bodies are large rows: about a thousand pages per Arrow batch
+        # keeps a parse worker's memory bounded.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in (extra or {}).items():
