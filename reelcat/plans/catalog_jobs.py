@@ -121,10 +121,16 @@ def full_game_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def condensed_game_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated condensed-game catalog, opponents taken from the exported feed."""
+    """Validated condensed-game catalog, opponents taken from the exported feed.
+
+    Writes the catalog, the rejects, the malformed-card quarantine and the
+    quarantine of feed rows unusable for the opponent lookup.
+    """
     out = new_run_dir(spark, "condensed_game_catalog")
     stages, _ = _stages(spark, tables_dir, P.CONDENSED_GAME, store_in=out)
     paths = run_catalog(spark, stages, out, with_feed=False)
+    # Feed rows the opponent lookup could not use, kept next to the run's rejects.
+    sinks.write_table(K.feed_quarantine(Inputs(spark, tables_dir).t("game_feed")), f"{out}/feed_quarantine")
     return spark.read.parquet(paths["catalog"]).select(*CATALOG_COLUMNS)
 
 
