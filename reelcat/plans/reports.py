@@ -198,3 +198,41 @@ def run_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawls.join(F.broadcast(resolved), "run_type", "left").select(
         "crawl_id", "run_type", "start_date", "end_date", "team_name", "min_length", "max_length",
         "max_pages", "dry_run")
+
+
+def listing_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clip links whose listings disagree on title or duration.
+
+    The catalog keeps one listing per link and crawl, trusting that every
+    listing of a clip shows the same title and duration; this lists the links
+    where they differ, over all parsed cards and all landed deliveries.
+    Durations are compared in seconds, so ``7:24`` and ``07:24`` agree.
+    """
+    inputs = Inputs(spark, tables_dir)
+    columns = ["href", "title", "length_text"]
+    cards = S.cards_of(inputs.page_facts()).select(*columns).unionByName(
+        inputs.t("landed_cards", *columns))
+    listed = cards.select(X.canonical_url(X.link_path("href")).alias("url"), "title",
+                          X.duration_seconds("length_text").alias("length"))
+    return (listed.where(F.col("url").isNotNull()).groupBy("url")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.count_distinct("title").alias("titles"),
+                 F.count_distinct("length").alias("lengths"))
+            .where((F.col("titles") > 1) | (F.col("lengths") > 1)))
+
+
+def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full games the current catalog adds to the exported feed, and feed games it lacks.
+
+    A game is (home team, date, opponent), compared exactly.  ``added`` games
+    have an accepted full-game clip but no full-game feed row; ``missing``
+    games have a feed row but no accepted clip in this run.
+    """
+    inputs = Inputs(spark, tables_dir)
+    game = ["home_team_name", "clip_date", "away_team_name"]
+    catalog = (crawl_stages(inputs, standard_params()).only(P.FULL_GAME).accepted
+               .select(*game).distinct())
+    feed = inputs.feed().where(F.col("clip_type") == P.FULL_GAME).select(*game).distinct()
+    added = catalog.join(feed, game, "left_anti").select(F.lit("added").alias("change"), *game)
+    missing = feed.join(catalog, game, "left_anti").select(F.lit("missing").alias("change"), *game)
+    return added.unionByName(missing)

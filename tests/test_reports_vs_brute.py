@@ -423,3 +423,37 @@ def test_landed_catalogs(spark, tables):
         days[a["url"]] = _utc(a["landed_at"]).date()
     want = [v + (days[u],) for u, v in by_url.items()]
     assert _rows(incremental.catalog_upsert(spark, tables), fields + ["last_updated"]) == _sorted(want)
+
+
+def test_feed_changes(spark, tables, world):
+    catalog = {(a["home_team_name"], a["clip_date"], a["away_team_name"])
+               for a in world["accepted"] if a["run_type"] == "full_game"}
+    feed = {(r["home_team_name"], r["clip_date"], r["away_team_name"])
+            for r in brute.feed_rows(tables) if r["clip_type"] == "full_game"}
+    want = [("added",) + g for g in catalog - feed] + [("missing",) + g for g in feed - catalog]
+    cols = ["change", "home_team_name", "clip_date", "away_team_name"]
+    assert _rows(reports.feed_changes(spark, tables), cols) == _sorted(want)
+
+
+def test_listing_disagreements(spark, sf0001):
+    import os
+    import shutil
+    import tempfile
+    import pyarrow as pa
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(sf0001):
+        if name.endswith(".parquet") and name != "landed_cards.parquet":
+            shutil.copy(os.path.join(sf0001, name), folder)
+    landed = pq.read_table(f"{sf0001}/landed_cards.parquet")
+    row = landed.slice(0, 1).to_pylist()[0]
+    # Made-up deliveries of one new clip: same link (other host and query), other title or duration.
+    extra = [dict(row, href="/v/77777777", title="JB-누리 풀영상", length_text="3:01:00"),
+             dict(row, href="https://m.tv.example.org/v/77777777?x=1", title="JB-누리 풀영상", length_text="03:01:00"),
+             dict(row, href="/v/77777777#t", title="JB-바다 풀영상", length_text="3:01:00"),
+             dict(row, href="/v/88888888", title="[전체HL] a", length_text="7:24"),
+             dict(row, href="/v/88888888?y", title="[전체HL] a", length_text="7:25")]
+    pq.write_table(pa.concat_tables([landed, pa.Table.from_pylist(extra, schema=landed.schema)]),
+                   f"{folder}/landed_cards.parquet")
+    got = {r["url"]: (r["listings"], r["titles"], r["lengths"])
+           for r in reports.listing_disagreements(spark, folder).collect()}
+    assert got == {"https://tv.example.org/v/77777777": (3, 2, 1), "https://tv.example.org/v/88888888": (2, 1, 2)}
