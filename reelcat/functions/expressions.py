@@ -112,3 +112,9 @@ def ymd_dotted(date) -> Column:
 
 def ymd_dashed(date) -> Column:
     return F.date_format(_c(date), "yyyy-MM-dd")
+
+
+def utc_day(ts) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(micros_per_day)).cast("int"))

@@ -379,3 +379,14 @@ def test_feed_round_trip(spark):
 def test_text_before_the_first_tag_is_no_field():
     assert parse_detail_date("\n  <p>no date</p>") is None
     assert parse_search_page("\n<div id='clipPaging'></div>") == ([], None, None)
+
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2021, 5, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        assert df.select(X.utc_day("t")).first()[0] == dt.date(2021, 5, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
