@@ -63,6 +63,7 @@ class Inputs:
         self._detail_dates = None
         self._parsed_dir = None
         self._feed_source = None
+        self._feed = None
 
     def search_pages(self) -> DataFrame:
         return self.t("search_pages")
@@ -98,13 +99,21 @@ class Inputs:
         return self
 
     def feed(self) -> DataFrame:
-        """Usable full-game feed rows: the exported feed table, or a feed set by :meth:`use_feed`."""
-        source = self._feed_source if self._feed_source is not None else self.t("game_feed")
-        return K.read_feed(source)
+        """Usable full-game feed rows, stored on first use.
+
+        The rows come from the exported feed table, or from a feed set by
+        :meth:`use_feed`.  Stored once, they are not re-read and re-typed by
+        every step (or every micro-batch of a stream) that looks up opponents.
+        """
+        if self._feed is None:
+            source = self._feed_source if self._feed_source is not None else self.t("game_feed")
+            self._feed = self._store(K.read_feed(source), "feed")
+        return self._feed
 
     def use_feed(self, feed_lines: DataFrame) -> "Inputs":
         """Take opponents from ``feed_lines`` (shaped as ``game_feed``), e.g. a feed this run wrote."""
         self._feed_source = feed_lines
+        self._feed = None
         return self
 
     def aliases(self) -> DataFrame:
