@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from reelcat import profile as P
 from reelcat.functions.expressions import percent_encode
+from reelcat.operators.lookup import lookup_side
+
+# Most crawls whose page limits are broadcast (about 40 bytes per crawl).
+CRAWLS_BROADCAST_MAX = 1_000_000
 
 
 def _continues(current="current_page", last="last_page"):
@@ -48,7 +52,10 @@ def kept_pages(facts: DataFrame, budget: int | None) -> DataFrame:
 
     A budget of ``None``, 0 or below means unlimited.
     """
-    limits = crawl_limits(facts, budget)
+    # One row per crawl: broadcast it when the crawl count allows, so the page
+    # facts never shuffle by crawl (one crawl may hold a large share of pages);
+    # beyond that, adaptive execution splits a skewed crawl's partition.
+    limits = lookup_side(crawl_limits(facts, budget), max_rows=CRAWLS_BROADCAST_MAX)
     return (facts.join(limits, "crawl_id", "inner")
             .where((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("keep_through")))
             .drop("keep_through"))
