@@ -91,10 +91,13 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     splits would leave most cores idle.  Large inputs already have many more
     splits than cores; they are left as read, so their bodies never shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as read.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def search_page_fetches(search_pages: DataFrame) -> DataFrame:
