@@ -158,13 +158,17 @@ class CatalogStages:
                              dated=keep(self.dated), labelled=keep(self.labelled))
 
     def rejects(self) -> DataFrame:
-        bad = (self.labelled.where(F.col("reject_code").isNotNull())
-               .select(*REJECT_COLUMNS))
-        broken = self.malformed.select(
-            "crawl_id", "run_type", "page_no", "pos", "url",
-            F.lit(P.MALFORMED).alias("reject_code"),
-            F.concat(F.lit(P.MALFORMED_PREFIX + ": "), F.col("malformed_reason")).alias("reject_message"))
-        return bad.unionByName(broken)
+        return rejects_of(self.labelled, self.malformed)
+
+
+def rejects_of(labelled: DataFrame, malformed: DataFrame) -> DataFrame:
+    """Every card that did not reach the catalog: failed clips and malformed cards, with reasons."""
+    failed = labelled.where(F.col("reject_code").isNotNull()).select(*REJECT_COLUMNS)
+    broken = malformed.select(
+        "crawl_id", "run_type", "page_no", "pos", "url",
+        F.lit(P.MALFORMED).alias("reject_code"),
+        F.concat(F.lit(P.MALFORMED_PREFIX + ": "), F.col("malformed_reason")).alias("reject_message"))
+    return failed.unionByName(broken)
 
 
 def fill_condensed_opponents(dated: DataFrame, feed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from reelcat.operators import clips as K
 from reelcat.operators.validate import Requested, keep_passing
 from reelcat.params import catalog_params
 from reelcat.plans import sinks
-from reelcat.plans.catalog import (CATALOG_COLUMNS, REJECT_COLUMNS, CatalogStages, Inputs,
+from reelcat.plans.catalog import (CATALOG_COLUMNS, CatalogStages, Inputs, rejects_of,
                                    crawl_stages, standard_params, stages_from_cards)
 from reelcat.session import new_run_dir
 
@@ -87,24 +87,18 @@ def run_catalog(spark: SparkSession, stages: CatalogStages, out_dir: str, with_f
 
     ``labelled`` (every dated clip with its outcome) and the malformed cards
     are stored first; the catalog, rejects and feed are then derived from the
-    stored rows, so the page parsing runs once per run.
+    stored rows, so nothing upstream is computed twice.
     """
-    labelled = sinks.stored(spark, stages.labelled, f"{out_dir}/labelled")
+    paths = {"labelled": f"{out_dir}/labelled", "malformed": f"{out_dir}/malformed_cards",
+             "catalog": f"{out_dir}/catalog", "rejects": f"{out_dir}/rejects"}
+    labelled = sinks.stored(spark, stages.labelled, paths["labelled"])
     malformed = sinks.stored(spark, stages.malformed.select(
-        "crawl_id", "run_type", "page_no", "pos", "url", "malformed_reason"), f"{out_dir}/malformed_cards")
-    stored = CatalogStages(fields=None, clips=None, deduped=None, dated=None, labelled=labelled)
-    paths = {"labelled": f"{out_dir}/labelled", "malformed": f"{out_dir}/malformed_cards"}
+        "crawl_id", "run_type", "page_no", "pos", "url", "malformed_reason"), paths["malformed"])
     accepted = labelled.where(F.col("reject_code").isNull())
-    paths["catalog"] = sinks.write_table(accepted.select(*CATALOG_COLUMNS, "page_no", "pos"),
-                                         f"{out_dir}/catalog")
-    rejects = (stored.labelled.where(F.col("reject_code").isNotNull()).select(*REJECT_COLUMNS)
-               .unionByName(malformed.select(
-                   "crawl_id", "run_type", "page_no", "pos", "url", F.lit(P.MALFORMED).alias("reject_code"),
-                   F.concat(F.lit(P.MALFORMED_PREFIX + ": "), F.col("malformed_reason")).alias("reject_message"))))
-    paths["rejects"] = sinks.write_table(rejects, f"{out_dir}/rejects")
+    sinks.write_table(accepted.select(*CATALOG_COLUMNS, "page_no", "pos"), paths["catalog"])
+    sinks.write_table(rejects_of(labelled, malformed), paths["rejects"])
     if with_feed:
-        catalog = spark.read.parquet(paths["catalog"])
-        paths["feed"] = sinks.write_feed(catalog, f"{out_dir}/feed_csv")
+        paths["feed"] = sinks.write_feed(spark.read.parquet(paths["catalog"]), f"{out_dir}/feed_csv")
     return paths
 
 
