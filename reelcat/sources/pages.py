@@ -27,9 +27,14 @@ DETAIL_FETCH_SCHEMA = "url string, fetched_at timestamp, body_hash bigint, date_
 
 
 def ship_package(spark) -> None:
-    """Make this package importable by the Python workers of ``spark``."""
+    """Make this package importable by the Python workers of a local session.
+
+    On a cluster the package is shipped at submit time
+    (``spark-submit --py-files reelcat.zip``), so executors never depend on a
+    file of the driver machine; only a local session is given a zip here.
+    """
     sc = spark.sparkContext
-    if getattr(sc, "_reelcat_shipped", False):
+    if getattr(sc, "_reelcat_shipped", False) or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     fd, archive = tempfile.mkstemp(prefix="reelcat-", suffix=".zip")
