@@ -59,7 +59,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
-        self._facts = None
+        self._facts: dict[int | None, DataFrame] = {}
         self._detail_dates = None
         self._parsed_dir = None
         self._feed_source = None
@@ -75,11 +75,27 @@ class Inputs:
             self._parsed_dir = new_run_dir(self.spark, "parsed_pages")
         return stored(self.spark, df, f"{self._parsed_dir}/{name}")
 
-    def page_facts(self) -> DataFrame:
-        """One row per fetched search page (earliest fetch), stored on first use."""
-        if self._facts is None:
-            self._facts = self._store(S.search_page_facts(self.search_pages()), "page_facts")
-        return self._facts
+    def page_facts(self, through: int | None = None) -> DataFrame:
+        """One row per fetched search page (earliest fetch), stored on first use.
+
+        ``through`` is the deepest page the caller can use: a crawl with a page
+        budget never follows a page past it, so deeper pages are neither read
+        nor parsed (the ``page_no`` filter reaches the Parquet scan).  Callers
+        still apply their own limit: once the facts of all pages are stored,
+        they serve every ``through``.
+        """
+        if through is not None and through <= 0:
+            through = None
+        if None in self._facts:
+            return self._facts[None]
+        if through not in self._facts:
+            pages = self.search_pages()
+            name = "page_facts"
+            if through is not None:
+                pages = pages.where(F.col("page_no") <= through)
+                name = f"page_facts_through_{through}"
+            self._facts[through] = self._store(S.search_page_facts(pages), name)
+        return self._facts[through]
 
     def detail_dates(self) -> DataFrame:
         """Date text per clip page (earliest fetch), stored on first use."""
@@ -90,11 +106,14 @@ class Inputs:
     def dates(self) -> DataFrame:
         return K.parse_dates(self.detail_dates())
 
-    def store_parsed(self, out_dir: str, search: bool = True) -> "Inputs":
-        """Parse the fetched pages now, into ``out_dir`` next to a job's other outputs."""
+    def store_parsed(self, out_dir: str, search: bool = True, through: int | None = None) -> "Inputs":
+        """Parse the fetched pages now, into ``out_dir`` next to a job's other outputs.
+
+        ``through`` bounds the search pages parsed, as in :meth:`page_facts`.
+        """
         self._parsed_dir = out_dir
         if search:
-            self.page_facts()
+            self.page_facts(through)
         self.detail_dates()
         return self
 
@@ -201,15 +220,20 @@ def stages_from_cards(cards: DataFrame, inputs: Inputs, params: dict[str, RunPar
 
 def kept_cards(inputs: Inputs, budget: int | None) -> DataFrame:
     """Cards of the pages each crawl follows within ``budget``."""
-    return S.cards_of(kept_pages(inputs.page_facts(), budget))
+    return S.cards_of(kept_pages(inputs.page_facts(budget), budget))
 
 
-def crawl_stages(inputs: Inputs, params: dict[str, RunParams]) -> CatalogStages:
-    """The catalog chain over crawled search pages."""
+def shared_budget(params: dict[str, RunParams]) -> int | None:
+    """The one page budget of runs planned together."""
     budgets = {p.max_pages for p in params.values()}
     if len(budgets) != 1:
         raise ValueError("runs planned together must share one page budget")
-    return stages_from_cards(kept_cards(inputs, budgets.pop()), inputs, params)
+    return budgets.pop()
+
+
+def crawl_stages(inputs: Inputs, params: dict[str, RunParams]) -> CatalogStages:
+    """The catalog chain over crawled search pages."""
+    return stages_from_cards(kept_cards(inputs, shared_budget(params)), inputs, params)
 
 
 def both_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:

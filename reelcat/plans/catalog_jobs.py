@@ -19,7 +19,7 @@ from reelcat.operators.validate import Requested, keep_passing
 from reelcat.params import catalog_params
 from reelcat.plans import sinks
 from reelcat.plans.catalog import (CATALOG_COLUMNS, CatalogStages, Inputs, rejects_of,
-                                   crawl_stages, standard_params, stages_from_cards)
+                                   crawl_stages, shared_budget, standard_params, stages_from_cards)
 from reelcat.session import new_run_dir
 
 # DuckDB statements of the feed jobs, over the input tables as views; tests
@@ -78,7 +78,7 @@ def _stages(spark, tables_dir, run_type=None, store_in=None, **param_changes) ->
     params = {t: catalog_params(t, **param_changes) for t in P.RUN_TYPES}
     inputs = Inputs(spark, tables_dir)
     if store_in:
-        inputs.store_parsed(store_in)
+        inputs.store_parsed(store_in, through=shared_budget(params))
     return crawl_stages(inputs, params).only(run_type), params
 
 
@@ -138,7 +138,7 @@ def condensed_from_written_feed(spark: SparkSession, tables_dir: str) -> DataFra
     """
     out = new_run_dir(spark, "condensed_from_written_feed")
     params = {t: catalog_params(t) for t in P.RUN_TYPES}
-    inputs = Inputs(spark, tables_dir).store_parsed(out)
+    inputs = Inputs(spark, tables_dir).store_parsed(out, through=shared_budget(params))
     full = crawl_stages(inputs, params).only(P.FULL_GAME)
     feed_path = sinks.write_feed(full.accepted.select(*CATALOG_COLUMNS, "page_no", "pos"), f"{out}/feed_csv")
     inputs.use_feed(sinks.read_csv_feed(spark, feed_path))

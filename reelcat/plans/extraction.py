@@ -60,7 +60,7 @@ def extract_paging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_budget(spark: SparkSession, tables_dir: str, budget: int = CATALOG_PAGES) -> DataFrame:
     """Pages each crawl follows from page 1 within the page budget."""
-    return G.page_budget(Inputs(spark, tables_dir).page_facts(), budget)
+    return G.page_budget(Inputs(spark, tables_dir).page_facts(budget), budget)
 
 
 def classify_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

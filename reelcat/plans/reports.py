@@ -115,7 +115,7 @@ def crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = raw.groupBy("crawl_id").agg(F.min("run_type").alias("run_type"),
                                        F.count_distinct("page_no").alias("pages_fetched"),
                                        F.max("fetched_at").alias("last_fetch"))
-    kept = kept_pages(inputs.page_facts(), CATALOG_PAGES)
+    kept = kept_pages(inputs.page_facts(CATALOG_PAGES), CATALOG_PAGES)
     page_counts = kept.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("pages_kept"),
                                                F.sum(F.size("cards")).cast("bigint").alias("cards"))
     stages = crawl_stages(inputs, standard_params())
