@@ -117,3 +117,28 @@ def test_second_plan_after_carrying_out_the_first_is_empty(spark, sf001):
     assert len(again) == len(plan)
     for r in again:
         assert not (r["download"] or r["thumbnail"] or r["move_video"] or r["move_thumbnail"]), r["video_file"]
+
+
+# Made-up crawls: per page, whether it was fetched and what its pager shows
+# (None for a missing pager number), with gaps and stops on both sides of the budget.
+PAGE = st.tuples(st.booleans(), st.sampled_from([None, 1, 2, 3]), st.sampled_from([None, 3, 9]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(PAGE, min_size=1, max_size=9), min_size=1, max_size=12),
+       st.integers(min_value=1, max_value=6))
+def test_pages_past_the_budget_never_change_what_is_kept(spark, crawls, budget):
+    from reelcat.operators.paging import kept_pages
+
+    rows = [(f"c{i}", "full_game", p + 1, cur, last)
+            for i, pages in enumerate(crawls)
+            for p, (fetched, cur, last) in enumerate(pages) if fetched]
+    if not rows:
+        return
+    facts = spark.createDataFrame(
+        rows, "crawl_id string, run_type string, page_no int, current_page int, last_page int")
+
+    def kept(df):
+        return sorted(tuple(r) for r in kept_pages(df, budget).select("crawl_id", "page_no").collect())
+
+    assert kept(facts.where(F.col("page_no") <= budget)) == kept(facts)
