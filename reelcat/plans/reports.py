@@ -236,3 +236,25 @@ def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     added = catalog.join(feed, game, "left_anti").select(F.lit("added").alias("change"), *game)
     missing = feed.join(catalog, game, "left_anti").select(F.lit("missing").alias("change"), *game)
     return added.unionByName(missing)
+
+
+def extraction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC fetch day and run type: how well the search pages were read.
+
+    A change in the site's page layout breaks field extraction silently. Pages
+    still arrive, but they yield no cards, no readable pager, or cards without
+    a title, link or duration.  The counts run over the fetch that counts for
+    each page (its earliest with a body, as in ``extract_cards``), on all
+    pages, so a jump on one day dates the layout change.  The cards arrays are
+    summed and filtered in place, without exploding them into rows.
+    """
+    facts = Inputs(spark, tables_dir).page_facts()
+    incomplete = F.filter("cards", lambda c: c["title"].isNull() | c["href"].isNull()
+                          | c["length_text"].isNull())
+    no_pager = F.col("current_page").isNull() | F.col("last_page").isNull()
+    return (facts.groupBy(X.utc_day("fetched_at").alias("fetch_day"), "run_type")
+            .agg(F.count(F.lit(1)).alias("pages"),
+                 F.sum((F.size("cards") == 0).cast("bigint")).alias("pages_without_cards"),
+                 F.sum(no_pager.cast("bigint")).alias("pages_without_pager"),
+                 F.sum(F.size("cards")).cast("bigint").alias("cards"),
+                 F.sum(F.size(incomplete)).cast("bigint").alias("incomplete_cards")))

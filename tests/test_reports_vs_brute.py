@@ -457,3 +457,18 @@ def test_listing_disagreements(spark, sf0001):
     got = {r["url"]: (r["listings"], r["titles"], r["lengths"])
            for r in reports.listing_disagreements(spark, folder).collect()}
     assert got == {"https://tv.example.org/v/77777777": (3, 2, 1), "https://tv.example.org/v/88888888": (2, 1, 2)}
+
+
+def test_extraction_health(spark, tables, world):
+    per = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for f in world["facts"].values():
+        c = per[(_utc(f["fetched_at"]).date(), f["run_type"])]
+        c[0] += 1
+        c[1] += not f["cards"]
+        c[2] += f["current"] is None or f["last"] is None
+        c[3] += len(f["cards"])
+        c[4] += sum(1 for title, href, length, _ in f["cards"] if None in (title, href, length))
+    want = [(day, rt, *c) for (day, rt), c in per.items()]
+    cols = ["fetch_day", "run_type", "pages", "pages_without_cards", "pages_without_pager", "cards",
+            "incomplete_cards"]
+    assert _rows(reports.extraction_health(spark, tables), cols) == _sorted(want)
