@@ -34,6 +34,11 @@ def build_session(master: str = "local[*]", app: str = "reelcat", shuffle_partit
         # keeps a parse worker's memory bounded.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Stream state (one row per url ever emitted) lives in RocksDB on local
+        # disk, not on the executor heap; changelogs keep checkpoints small.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
