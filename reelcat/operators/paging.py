@@ -21,8 +21,10 @@ from reelcat import profile as P
 from reelcat.functions.expressions import percent_encode
 from reelcat.operators.lookup import lookup_side
 
-# Most crawls whose page limits are broadcast (about 40 bytes per crawl).
-CRAWLS_BROADCAST_MAX = 1_000_000
+# Most crawls whose page limits are broadcast: about 40 bytes per crawl, so
+# the broadcast table stays near 10 MB per executor.  Above it, the join
+# shuffles and adaptive execution splits a hot crawl's partition.
+CRAWLS_BROADCAST_MAX = 250_000
 
 
 def _continues(current="current_page", last="last_page"):
