@@ -257,8 +257,10 @@ def write_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'write_catalog_table')}/catalog"
     rows = sinks.stored(spark, A.unique_clips(stages.catalog(), key=("clip_type", "url")), f"{out}_input")
     for _ in range(2):
-        # One task per table partition, so each partition is one file.
-        (rows.select(*CATALOG_FIELDS).repartition("clip_type", "year", "month").write.mode("overwrite")
+        # Rows of one table partition meet in one task (one file) unless the
+        # partition is large: then adaptive execution splits it over several
+        # tasks, so a busy month is never written by a single task.
+        (rows.select(*CATALOG_FIELDS).hint("rebalance", "clip_type", "year", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("clip_type", "year", "month").parquet(out))
     return spark.read.parquet(out).select(*CATALOG_FIELDS)
