@@ -11,7 +11,7 @@ from reelcat.operators import cards as C
 from reelcat.operators import clips as K
 from reelcat.operators.lookup import lookup_side
 from reelcat.operators.paging import kept_pages
-from reelcat.params import CATALOG_PAGES, resolve_params
+from reelcat.params import CATALOG_PAGES, KST, LOOKBACK_DAYS, resolve_params
 from reelcat.plans.catalog import Inputs, both_catalogs, crawl_stages, standard_params
 from reelcat.sources import pages as S
 
@@ -258,3 +258,35 @@ def extraction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum(no_pager.cast("bigint")).alias("pages_without_pager"),
                  F.sum(F.size("cards")).cast("bigint").alias("cards"),
                  F.sum(F.size(incomplete)).cast("bigint").alias("incomplete_cards")))
+
+
+def upload_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploader channel and clip type: how many days after game day clips are first listed.
+
+    A standing run only accepts clips dated within the few days ending on the
+    day it runs (Korea time), so a clip first listed later is never caught by
+    the daily runs.  For every well-formed card of every parsed search page,
+    a clip's first listing is the earliest fetch of a page that listed it
+    under that channel.  ``days_after`` is the Korea-time day of that fetch
+    minus the date on the clip's page.  Clips without a readable date are
+    left out.  ``within_window`` counts clips first listed no later than the
+    default window allows, so a run on that day still accepts them.
+    """
+    inputs = Inputs(spark, tables_dir)
+    fields = C.card_fields(S.cards_of(inputs.page_facts()))
+    clips = fields.where(F.col("malformed_reason").isNull() & F.col("channel_path").isNotNull())
+    first = (clips.groupBy("channel_path", "clip_type", "url")
+             .agg(F.min("fetched_at").alias("first_listed")))
+    dates = inputs.dates().where(F.col("clip_date").isNotNull()).select("url", "clip_date")
+    offset_micros = int(KST.utcoffset(None).total_seconds()) * 1_000_000
+    listed_day = X.utc_day(F.timestamp_micros(F.unix_micros("first_listed") + F.lit(offset_micros)))
+    delays = (first.join(dates, "url")
+              .select("channel_path", "clip_type", F.datediff(listed_day, "clip_date").alias("days_after")))
+    q = F.percentile_approx("days_after", [0.5, 0.9], 10000)
+    return (delays.groupBy("channel_path", "clip_type")
+            .agg(F.count(F.lit(1)).alias("clips"),
+                 F.sum((F.col("days_after") <= LOOKBACK_DAYS).cast("bigint")).alias("within_window"),
+                 q.alias("q"), F.max("days_after").alias("max_days_after"))
+            .select("channel_path", "clip_type", "clips", "within_window",
+                    F.col("q")[0].alias("median_days_after"), F.col("q")[1].alias("p90_days_after"),
+                    "max_days_after"))

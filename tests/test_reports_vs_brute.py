@@ -472,3 +472,32 @@ def test_extraction_health(spark, tables, world):
     cols = ["fetch_day", "run_type", "pages", "pages_without_cards", "pages_without_pager", "cards",
             "incomplete_cards"]
     assert _rows(reports.extraction_health(spark, tables), cols) == _sorted(want)
+
+
+def _percentile(values, p):
+    """The value at rank ceil(p * n) of the sorted values (exact for small inputs)."""
+    import math
+
+    ordered = sorted(values)
+    return ordered[max(0, math.ceil(p * len(ordered)) - 1)]
+
+
+def test_upload_delay(spark, tables, world):
+    dates = {u: brute.parse_date_text(t) for u, t in brute.detail_dates(tables).items()}
+    first = {}
+    for card in brute.card_rows(world["facts"]):
+        f = brute.card_fields(card, world["aliases"], world["channels"])
+        if f["malformed_reason"] is not None or f["channel_path"] is None:
+            continue
+        key = (f["channel_path"], f["clip_type"], f["url"])
+        first[key] = min(first.get(key, card["seen_at"]), card["seen_at"])
+    korea = dt.timezone(dt.timedelta(hours=9))
+    per = defaultdict(list)
+    for (channel, ctype, url), seen in first.items():
+        if dates.get(url) is not None:
+            per[(channel, ctype)].append((seen.astimezone(korea).date() - dates[url]).days)
+    want = [(ch, ct, len(v), sum(d <= 2 for d in v), _percentile(v, 0.5), _percentile(v, 0.9), max(v))
+            for (ch, ct), v in per.items()]
+    cols = ["channel_path", "clip_type", "clips", "within_window", "median_days_after", "p90_days_after",
+            "max_days_after"]
+    assert _rows(reports.upload_delay(spark, tables), cols) == _sorted(want)
