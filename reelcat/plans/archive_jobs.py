@@ -108,9 +108,12 @@ def download_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tags to write into each video that is, or will be, in temp."""
-    plan = stored_plan(spark, tables_dir)
-    paths, show, _ = _paths(spark, tables_dir)
+    """Tags to write into each video that is, or will be, in temp.
+
+    The plan and the tags come from one catalog, so the pages are parsed once.
+    """
+    plan, paths, show, _ = _plan(spark, tables_dir)
+    plan = sinks.stored(spark, plan, f"{new_run_dir(spark, 'archive_plan')}/plan")
     return A.tag_worklist(plan, A.media_tags(paths, show))
 
 
