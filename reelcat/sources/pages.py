@@ -89,12 +89,15 @@ def _parse_detail_batches(batches):
         )
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
+def spread_for_python(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` spread over all cores when its scan has fewer splits than cores.
 
     The Python parse is the costly step, so a small input read as one or two
     splits would leave most cores idle.  Large inputs already have many more
     splits than cores; they are left as read, so their bodies never shuffle.
+    Rows are spread by a hash of ``keys``, which is deterministic, so a
+    retried task gets the same rows without sorting the bodies first (as
+    round-robin spreading would).
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -102,7 +105,9 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as read.
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def search_page_fetches(search_pages: DataFrame) -> DataFrame:
@@ -111,7 +116,8 @@ def search_page_fetches(search_pages: DataFrame) -> DataFrame:
     bodies = (search_pages.where(F.col("html").isNotNull())
               .select("crawl_id", "run_type", "page_no", "fetched_at",
                       F.xxhash64("html").alias("body_hash"), "html"))
-    return spread_for_python(bodies).mapInArrow(_parse_search_batches, SEARCH_FETCH_SCHEMA)
+    spread = spread_for_python(bodies, "crawl_id", "page_no", "fetched_at")
+    return spread.mapInArrow(_parse_search_batches, SEARCH_FETCH_SCHEMA)
 
 
 def search_page_facts(search_pages: DataFrame) -> DataFrame:
@@ -157,7 +163,7 @@ def detail_fetches(detail_pages: DataFrame) -> DataFrame:
     ship_package(detail_pages.sparkSession)
     bodies = (detail_pages.where(F.col("html").isNotNull())
               .select("url", "fetched_at", F.xxhash64("html").alias("body_hash"), "html"))
-    return spread_for_python(bodies).mapInArrow(_parse_detail_batches, DETAIL_FETCH_SCHEMA)
+    return spread_for_python(bodies, "url", "fetched_at").mapInArrow(_parse_detail_batches, DETAIL_FETCH_SCHEMA)
 
 
 def extract_detail_dates(detail_pages: DataFrame) -> DataFrame:
