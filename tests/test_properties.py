@@ -84,13 +84,36 @@ LINK_PARTS = st.sampled_from(["/v/", "v/", "12", "//h.example.net", "https:", "?
                               "/v/3", "a b", "%20"])
 
 
+def _urllib_path(link):
+    """urllib's path of ``link``, with ;params dropped whatever the scheme.
+
+    urllib splits off ;params only for schemes it knows (``uses_params``), so
+    for ``listhttps:;p=2`` it keeps ``;p=2``.  The link rule drops the final
+    ;params segment for every scheme, as urllib does for the ones it knows.
+    """
+    parsed = urllib.parse.urlparse(link)
+    path = parsed.path
+    if parsed.scheme not in urllib.parse.uses_params:
+        semi = path.find(";", path.rfind("/") + 1)
+        if semi >= 0:
+            path = path[:semi]
+    return path
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.lists(LINK_PARTS, max_size=5).map("".join), min_size=50, max_size=50))
 def test_link_paths_match_urllib(spark, links):
     got = [r[0] for r in spark.createDataFrame([(u,) for u in links], "u string")
            .select(X.link_path("u")).collect()]
     for u, p in zip(links, got):
-        assert p == urllib.parse.urlparse(u).path, u
+        assert p == _urllib_path(u), u
+
+
+def test_params_dropped_for_any_scheme(spark):
+    links = ["listhttps:;p=2", "https:;p=2", "x/a;p=2", "https://h/a;p=2/b", "ftp:a;b"]
+    got = [r[0] for r in spark.createDataFrame([(u,) for u in links], "u string")
+           .select(X.link_path("u")).collect()]
+    assert got == ["", "", "x/a", "/a;p=2/b", "a"]
 
 
 def test_second_plan_after_carrying_out_the_first_is_empty(spark, sf001):
