@@ -76,20 +76,25 @@ def duration_seconds(text) -> Column:
 
 
 def date_from_text(text) -> Column:
-    """Calendar date of a numeric year-first date text, or NULL."""
+    """Calendar date of a numeric year-first date text, or NULL.
+
+    Years run from 1 to 9999, as in Python's calendar: Spark would accept a
+    year 0, which Python readers of the result cannot load.
+    """
     t = strip_space(text)
     y = F.regexp_extract(t, P.DATE_PATTERN, 1)
     m = F.regexp_extract(t, P.DATE_PATTERN, 2)
     d = F.regexp_extract(t, P.DATE_PATTERN, 3)
     joined = F.concat_ws("-", y, m, d)
-    return F.when(t.rlike(P.DATE_PATTERN), F.try_to_date(joined, "yyyy-M-d"))
+    return F.when(t.rlike(P.DATE_PATTERN) & (y != "0000"), F.try_to_date(joined, "yyyy-M-d"))
 
 
 def date_from_parts(year, month, day) -> Column:
-    """Date from integer parts; NULL when any part is missing or invalid."""
+    """Date from integer parts; NULL when any part is missing or invalid (years 1 to 9999)."""
     y, m, d = _c(year), _c(month), _c(day)
     joined = F.concat_ws("-", F.lpad(y.cast("string"), 4, "0"), m.cast("string"), d.cast("string"))
-    return F.when(y.isNotNull() & m.isNotNull() & d.isNotNull(), F.try_to_date(joined, "yyyy-M-d"))
+    known = y.isNotNull() & m.isNotNull() & d.isNotNull() & y.between(1, 9999)
+    return F.when(known, F.try_to_date(joined, "yyyy-M-d"))
 
 
 def ascii_int(text) -> Column:

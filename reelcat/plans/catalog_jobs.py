@@ -35,7 +35,7 @@ WITH parts AS (
   SELECT feed_line AS feed_order, clip_id, clip_type, url,
          CASE WHEN regexp_full_match(length, '[+-]?[0-9]+') THEN try_cast(length AS BIGINT) END AS length,
          channel_path, home_team_name, away_team_name,
-         try(make_date(y, m, d)) AS clip_date, y AS year, m AS month, d AS day,
+         CASE WHEN y BETWEEN 1 AND 9999 THEN try(make_date(y, m, d)) END AS clip_date, y AS year, m AS month, d AS day,
          coalesce(clip_id = 'clip_id' AND clip_type = 'clip_type' AND url = 'url' AND length = 'length'
                   AND channel_path = 'channel_path' AND home_team_name = 'home_team_name'
                   AND away_team_name = 'away_team_name' AND year = 'year' AND month = 'month'

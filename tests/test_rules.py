@@ -92,11 +92,18 @@ def test_durations_round_trip(spark):
 
 def test_dates(spark):
     texts = ["2020.05.16.", "2020-05-16", "2020/05/16", "2020. 5. 16.", "  2020.05.16.  ",
-             "2020.02.30.", "junk", "3시간 전", "n/a", "", None, "2020.05.16..", "20.05.16"]
-    want = [dt.date(2020, 5, 16)] * 5 + [None] * 8
+             "2020.02.30.", "junk", "3시간 전", "n/a", "", None, "2020.05.16..", "20.05.16", "0000.01.01"]
+    want = [dt.date(2020, 5, 16)] * 5 + [None] * 9
     assert _one_col(spark, texts, X.date_from_text) == want
 
 
+def test_dates_from_parts(spark):
+    df = spark.createDataFrame([(2020, 5, 16), (2020, 2, 30), (0, 1, 1), (10000, 1, 1), (1, 1, 1), (None, 1, 1)],
+                               "y int, m int, d int")
+    got = [r[0] for r in df.select(X.date_from_parts("y", "m", "d")).collect()]
+    assert got == [dt.date(2020, 5, 16), None, None, None, dt.date(1, 1, 1), None]
+
+
 # ---------------------------------------------------------------- HTML walker
 
 SEARCH_PAGE = """
