@@ -7,6 +7,7 @@ All names, links and pages here are made up for the tests.
 
 import datetime as dt
 import itertools
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -397,3 +398,53 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(X.utc_day("t")).first()[0] == dt.date(2021, 5, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+# ------------------------------------------------------- extraction health
+
+def _page(cards, pager=True):
+    """A made-up search page with the given (title, href, length) cards."""
+    items = "".join(
+        '<div class="thl"><div class="thl_a"><a class="cds_thm"><span class="tm_b">'
+        f'{length}</span></a><div class="inner"><dl><dt><a title="{title}"'
+        + (f' href="{href}"' if href is not None else "")
+        + '>t</a></dt></dl></div></div></div>'
+        for title, href, length in cards)
+    paging = ('<div id="clipPaging"><div class="paging_wrap"><strong class="page"><span class="num">1'
+              '</span></strong><a class="next_end" data-page="3">end</a></div></div>') if pager else ""
+    return f'<html><body><div id="clip_list">{items}</div>{paging}</body></html>'
+
+
+def test_extraction_health_counts_broken_pages(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from reelcat.plans import reports
+    from reelcat.session import local_path, new_run_dir
+
+    day = dt.datetime(2021, 6, 1, 12, tzinfo=dt.timezone.utc)
+    # Made up for the test: one good page, one with a card that has no link,
+    # one without cards, one without a pager, one failed fetch, and a later
+    # refetch of the good page that does not count.
+    pages = [
+        ("c1", "full_game", 1, day, _page([("A-B 풀영상", "/v/1", "3:00:00"), ("A-B 풀영상", "/v/2", "3:01:00")])),
+        ("c1", "full_game", 2, day, _page([("A-B 풀영상", "/v/3", "3:00:00"), ("x", None, "1:00")])),
+        ("c1", "full_game", 3, day, _page([])),
+        ("c2", "condensed_game", 1, day, _page([("전체HL A", "/v/4", "10:00")], pager=False)),
+        ("c2", "condensed_game", 2, day, None),
+        ("c1", "full_game", 1, day + dt.timedelta(days=1), _page([])),
+    ]
+    folder = local_path(new_run_dir(spark, "test_extraction_health"))
+    os.makedirs(folder)
+    table = pa.table({
+        "crawl_id": [p[0] for p in pages], "run_type": [p[1] for p in pages],
+        "page_no": pa.array([p[2] for p in pages], pa.int32()),
+        "fetched_at": pa.array([p[3] for p in pages], pa.timestamp("us", tz="UTC")),
+        "html": [p[4] for p in pages]})
+    pq.write_table(table, f"{folder}/search_pages.parquet")
+    got = {(r["fetch_day"], r["run_type"]): tuple(r)[2:]
+           for r in reports.extraction_health(spark, folder).collect()}
+    assert got == {
+        (dt.date(2021, 6, 1), "full_game"): (3, 1, 0, 4, 1),
+        (dt.date(2021, 6, 1), "condensed_game"): (1, 0, 1, 1, 0),
+    }
