@@ -20,11 +20,12 @@ from reelcat.llm.common import SPACES, keep_documents, read_table, stored, text_
 
 #: Digests a summary holds: any digest of more than 1/1000 of the rows is found.
 COUNTERS = 1000
+SUMMARY = pa.schema([("digest", pa.binary()), ("n", pa.int64())])
 
 
 def _merge(table: pa.Table, counters: int) -> pa.Table:
     """One Misra-Gries step: sum the counts, then lower all by the first count that has no place."""
-    summed = table.group_by("digest").aggregate([("n", "sum")]).rename_columns(["digest", "n"])
+    summed = table.group_by("digest").aggregate([("n", "sum")]).rename_columns(["digest", "n"]).cast(SUMMARY)
     if len(summed) <= counters:
         return summed
     cut = pc.array_sort_indices(summed["n"], order="descending")[counters]
@@ -37,7 +38,7 @@ def _summaries(counters: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
-            new = pa.Table.from_batches([batch])
+            new = pa.Table.from_batches([batch]).cast(SUMMARY)
             kept = _merge(pa.concat_tables([kept, new]) if kept is not None else new, counters)
         if kept is not None:
             yield from kept.to_batches()
