@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -32,9 +33,9 @@ CAPACITY = 2048
 #: The id that ends every document.
 END = 0
 #: Texts are tokenized in parts of about this many bytes, whole documents each.
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 8 << 20
 #: Token lists remembered between parts, so that a worker's memory is bounded.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 #: What the vocabulary's own splitting rule does to ASCII and Latin-1 letters, digits and signs.
 PLAIN = re.compile("[\x21-\x7eÀ-ÖØ-öø-ÿ]+")
@@ -54,26 +55,30 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _strings(self, strings: list[str]) -> list[list[int]]:
-        parts = [PIECES.findall(s.lower()) if PLAIN.fullmatch(s) else [s] for s in strings]
-        new = list({p for some in parts for p in some if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
+    def _strings(self, strings: list[str]) -> list[bytes]:
+        """The ids of each string, four bytes each."""
+        if len(self.known) > REMEMBERED:
             self.known = {}
-            new = list({p for some in parts for p in some})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = found.ids
         known = self.known
-        return [known[some[0]] if len(some) == 1 else [i for p in some for i in known[p]] for some in parts]
+        missing = [s for s in strings if s not in known]
+        parts = [PIECES.findall(s.lower()) if PLAIN.fullmatch(s) else [s] for s in missing]
+        new = list({p for some in parts for p in some if p not in known})
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[piece] = array("I", found.ids).tobytes()
+        for string, some in zip(missing, parts):
+            if string not in known:
+                known[string] = b"".join([known[p] for p in some])
+        return list(map(known.__getitem__, strings))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (null: none), as unsigned 32-bit numbers."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         ids = self._strings(coded.dictionary.to_pylist())
-        lengths = np.array([len(x) for x in ids], dtype=np.int64)
-        flat = np.fromiter((i for x in ids for i in x), dtype="<u4", count=int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), dtype="<u4")
         begins = np.cumsum(lengths) - lengths
         code = coded.indices.to_numpy(zero_copy_only=False)
         ends = np.concatenate(([0], np.cumsum(lengths[code])))
