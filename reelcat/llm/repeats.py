@@ -32,7 +32,7 @@ LENGTH = 200
 #: Bytes whose hash makes an anchor.
 GRAM = 16
 #: Bytes in which anchors are searched at a time, and over which one suffix array is built.
-BYTES_AT_ONCE, SUFFIXES_AT_ONCE = 1 << 20, 4 << 20
+BYTES_AT_ONCE, SUFFIXES_AT_ONCE = 1 << 20, 600_000
 _PLACE = np.uint64((1 << 21) - 1)
 
 
@@ -92,22 +92,28 @@ def _joined(run, rows: int = 50_000):
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """Rank of every position by the ``length`` bytes from it on; equal strings have equal ranks.
 
-    Prefix doubling: ranks by the first h bytes, taken at i and i + h, give
-    those by the first 2h.  Positions are in suffix order when sorted by rank.
+    As in prefix doubling, ranks by the first h bytes, taken at several places h
+    apart at most, give the ranks by all they cover; as many places are used as
+    fit one number.  Positions are in suffix order when sorted by rank.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     keys = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data)].copy().view(">u8").ravel().astype(np.uint64)
-    known = 8
+    known, bits = 8, len(data).bit_length()
     while True:
         order = np.argsort(keys)
         ordered = keys[order]
         ranks = np.empty(len(keys), dtype=np.uint64)
-        ranks[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1]))).astype(np.uint64)
+        ranks[order] = np.concatenate(([1], 1 + np.cumsum(ordered[1:] != ordered[:-1]))).astype(np.uint64)
         if known >= length:
             return ranks
-        step = min(known, length - known)
-        later = np.concatenate([ranks[step:] + np.uint64(1), np.zeros(step, np.uint64)])[:len(ranks)]
-        keys, known = ranks << np.uint64(32) | later, known + step
+        places = min(64 // bits, -(-length // known))
+        covered = min(places * known, length)
+        keys = ranks.copy()
+        for i in range(1, places):
+            later = i * (covered - known) // (places - 1)
+            keys <<= np.uint64(bits)
+            keys[:max(len(keys) - later, 0)] |= ranks[later:]
+        known = covered
 
 
 def matches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,9 +186,7 @@ def _compare(length: int, keep_first: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size = 0
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (b[at:at + 1000] for b in batches for at in range(0, len(b), 1000)):
             if size >= SUFFIXES_AT_ONCE:  # all passages of an anchor stay together
                 last = held[-1]["anchor"][-1].as_py()
                 same = int((np.cumsum(batch["anchor"].to_numpy() != last) == 0).sum())
@@ -190,7 +194,7 @@ def _compare(length: int, keep_first: bool):
                     yield compare(pa.Table.from_batches([*held, batch[:same]]))
                     held, size, batch = [], 0, batch[same:]
             held.append(batch)
-            size += batch["bytes"].nbytes
+            size += pc.sum(pc.binary_length(batch["bytes"])).as_py()
         if held:
             yield compare(pa.Table.from_batches(held))
 
@@ -211,7 +215,7 @@ def _windows(length: int):
 
 
 #: Different passages of one anchor that one suffix array may hold.
-ANCHOR_PASSAGES = 16_384
+ANCHOR_PASSAGES = 2048
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
