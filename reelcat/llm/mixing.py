@@ -143,7 +143,7 @@ def mix_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
     """
     once = stored(_sized(docs).filter("doc_id is not null").dropDuplicates(["doc_id"]), "mix-sizes")
     mixed = mix_sources(once, shards=shards).select("doc_id", "passes", "draw").filter(F.size("passes") > 0)
-    names = {c: f"_{i}" for i, c in enumerate(docs.columns) if c != "doc_id"}
+    names = {c: f"_{i}" for i, c in enumerate(docs.columns) if c != "doc_id"}  # apart from the mix's own columns
     taken = docs.withColumnsRenamed(names).join(mixed, "doc_id").dropDuplicates(["doc_id"])
     return (taken.withColumn("shard", F.explode("passes")).repartition("shard").sortWithinPartitions("shard", "draw")
-            .withColumnsRenamed({v: k for k, v in names.items()}).select(*docs.columns))
+            .select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns]))
