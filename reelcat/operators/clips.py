@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reelcat import profile as P
 from reelcat.functions import expressions as X
-from reelcat.operators.lookup import lookup_side
 
 CLIP_FIELDS = ["clip_id", "clip_type", "url", "length", "channel_path", "home_team_name",
                "away_team_name"]
@@ -105,18 +104,6 @@ def opponent_from_feed() -> Column:
     return F.when(F.col("feed_hit").isNull(), F.lit(P.UNKNOWN_TEAM)).otherwise(F.col("feed_away"))
 
 
-def fill_opponent(dated: DataFrame, feed: DataFrame) -> DataFrame:
-    """Away team of each dated clip from the first feed game with its home team and date.
-
-    A dated clip with no such game gets the unknown-team name; undated clips
-    keep their away team.  Each clip stays one row.
-    """
-    firsts = lookup_side(first_opponents(feed))
-    joined = dated.join(firsts, ["home_team_name", "clip_date"], "left")
-    away = F.when(F.col("clip_date").isNull(), F.col("away_team_name")).otherwise(opponent_from_feed())
-    return joined.withColumn("away_team_name", away).select(*dated.columns)
-
-
 def feed_conflicts(feed: DataFrame) -> DataFrame:
     """Home team and date pairs whose feed rows name more than one opponent."""
     return (feed.groupBy("home_team_name", "clip_date")

@@ -87,23 +87,21 @@ def search_urls(search_pages: DataFrame, league: str) -> DataFrame:
 def due_search_pages(search_pages: DataFrame, facts: DataFrame, league: str) -> DataFrame:
     """Next search page of every unfinished crawl (page 1 when none was read).
 
-    ``search_pages`` supplies every crawl and its run type (its light columns
-    only), ``facts`` the parsed pages with a body.  A broken pager or a failed
-    fetch ends a crawl, so neither leaves a page due.
+    ``search_pages`` supplies every crawl and the run type of its earliest
+    fetch (its light columns only), ``facts`` the parsed pages with a body.  A
+    broken pager ends a crawl.  A page whose fetch failed counts as not
+    fetched, so it is due again.
     """
-    crawls = search_pages.groupBy("crawl_id").agg(F.min("run_type").alias("run_type"))
+    crawls = search_pages.groupBy("crawl_id").agg(
+        F.min(F.struct("fetched_at", "run_type"))["run_type"].alias("first_type"))
     kept = kept_pages(facts, None)
     last_kept = (kept.groupBy("crawl_id")
-                 .agg(F.max_by(F.struct("current_page", "last_page"), F.col("page_no")).alias("p")))
+                 .agg(F.max_by(F.struct("current_page", "last_page", "run_type"), F.col("page_no")).alias("p")))
     joined = crawls.join(last_kept, "crawl_id", "left")
     cur, lst = F.col("p.current_page"), F.col("p.last_page")
     due = (F.when(F.col("p").isNull(), F.lit(1))
            .when(cur.isNotNull() & lst.isNotNull() & (cur != lst), cur + 1))
-    # A page fetched only with a failed (null) body ended its crawl: not due again.
-    attempted = search_pages.select("crawl_id", "page_no").distinct()
-    failed = attempted.join(facts.select("crawl_id", "page_no"), ["crawl_id", "page_no"], "left_anti")
-    return (joined.select("crawl_id", "run_type", due.alias("page_no"))
+    return (joined.select("crawl_id", F.coalesce("p.run_type", "first_type").alias("run_type"), due.alias("page_no"))
             .where(F.col("page_no").isNotNull())
-            .join(failed, ["crawl_id", "page_no"], "left_anti")
             .select(F.lit("search").alias("kind"), "crawl_id", "run_type", "page_no",
                     search_url("run_type", "page_no", league).alias("url")))

@@ -2,9 +2,7 @@
 
 Each rule is written as "fails when ..." with NULL treated as failing where a
 value is required, so a NULL never slips past its rule.  The first failing rule
-names the row's ``reject_code``; accepted rows have a NULL code.  When only the
-accepted rows are wanted, :func:`keep_accepted` applies the same rules as a
-conjunction, which Catalyst can push towards the scan.
+names the row's ``reject_code``; accepted rows have a NULL code.
 """
 
 from __future__ import annotations
@@ -62,42 +60,41 @@ class Requested:
         return self._pick("team_name", "string")
 
 
-def _text(col) -> Column:
-    return F.coalesce(F.col(col).cast("string"), F.lit("None"))
+def _seen(column: str, unit: str = "") -> Column:
+    return F.coalesce(F.concat(F.col(column).cast("string"), F.lit(unit)), F.lit("nothing"))
 
 
 def rule_failures(req: Requested) -> list[tuple[str, Column, Column]]:
-    """``(code, fails, message)`` for each rule, in order."""
-    ctype, length = F.col("clip_type"), F.col("length")
-    home, away = F.col("home_team_name"), F.col("away_team_name")
-    clip_date = F.col("clip_date")
-    lo, hi, team = req.min_length, req.max_length, req.team
-    date_known = F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull()
-    messages = dict(P.REJECT_RULES)
+    """``(code, fails, message)`` for each rule, in order.
+
+    A message is the rule's fixed prefix, then what the clip has and what the run allows.
+    """
+    prefix = dict(P.REJECT_RULES)
+
+    def rule(code: str, fails: Column, has: Column | None = None, allows: Column | None = None):
+        parts = [F.lit(prefix[code])]
+        if has is not None:
+            parts += [F.lit(": has "), has, F.lit("; run allows "), allows]
+        return code, fails, F.concat(*parts)
+
+    home, away, length = F.col("home_team_name"), F.col("away_team_name"), F.col("length")
+    least, most, team = req.min_length, req.max_length, req.team
+    dated = F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull()
     return [
-        ("type_mismatch", ~ctype.eqNullSafe(req.clip_type),
-         F.concat(F.lit(messages["type_mismatch"] + " ("), _text("clip_type"), F.lit(") does not match "),
-                  req.clip_type)),
-        ("too_short", lo.isNotNull() & ~F.coalesce(length >= lo, F.lit(False)),
-         F.concat(F.lit(messages["too_short"] + " ("), _text("length"), F.lit(" seconds) shorter than "),
-                  lo.cast("string"), F.lit(" seconds"))),
-        ("too_long", hi.isNotNull() & ~F.coalesce(length <= hi, F.lit(False)),
-         F.concat(F.lit(messages["too_long"] + " ("), _text("length"), F.lit(" seconds) longer than "),
-                  hi.cast("string"), F.lit(" seconds"))),
-        ("bad_channel", ~F.coalesce(F.col("channel_listed"), F.lit(False)),
-         F.concat(F.lit(messages["bad_channel"] + " ("), _text("channel_path"),
-                  F.lit(") is not a listed team or league channel"))),
-        ("date_unknown", ~date_known, F.lit(messages["date_unknown"])),
-        ("date_out_of_range", ~F.coalesce(clip_date.between(req.start, req.end), F.lit(False)),
-         F.concat(F.lit(messages["date_out_of_range"] + " ("), _text("clip_date"),
-                  F.lit(") not within target date range ("), req.start.cast("string"), F.lit(" - "),
-                  req.end.cast("string"), F.lit(")"))),
-        ("home_unknown", home.isNull() | (home == P.UNKNOWN_TEAM), F.lit(messages["home_unknown"])),
-        ("away_unknown", away.isNull() | (away == P.UNKNOWN_TEAM), F.lit(messages["away_unknown"])),
-        ("team_mismatch", team.isNotNull() & ~(home.eqNullSafe(team) | away.eqNullSafe(team)),
-         F.concat(F.lit(messages["team_mismatch"] + " "), F.coalesce(team, F.lit("None")),
-                  F.lit(" does not match clip team names (home: "), _text("home_team_name"),
-                  F.lit(", away: "), _text("away_team_name"), F.lit(")"))),
+        rule("type_mismatch", ~F.col("clip_type").eqNullSafe(req.clip_type), _seen("clip_type"), req.clip_type),
+        rule("too_short", least.isNotNull() & ~F.coalesce(length >= least, F.lit(False)),
+             _seen("length", " s"), F.concat(least.cast("string"), F.lit(" s or more"))),
+        rule("too_long", most.isNotNull() & ~F.coalesce(length <= most, F.lit(False)),
+             _seen("length", " s"), F.concat(most.cast("string"), F.lit(" s or less"))),
+        rule("bad_channel", ~F.coalesce(F.col("channel_listed"), F.lit(False)),
+             _seen("channel_path"), F.lit("the channels of team_channels")),
+        rule("date_unknown", ~dated),
+        rule("date_out_of_range", ~F.coalesce(F.col("clip_date").between(req.start, req.end), F.lit(False)),
+             _seen("clip_date"), F.concat_ws(" to ", req.start.cast("string"), req.end.cast("string"))),
+        rule("home_unknown", home.isNull() | (home == P.UNKNOWN_TEAM)),
+        rule("away_unknown", away.isNull() | (away == P.UNKNOWN_TEAM)),
+        rule("team_mismatch", team.isNotNull() & ~(home.eqNullSafe(team) | away.eqNullSafe(team)),
+             F.concat_ws(" and ", _seen("home_team_name"), _seen("away_team_name")), team),
     ]
 
 
@@ -126,15 +123,6 @@ def label_rejects(clips: DataFrame, channels: DataFrame, req: Requested) -> Data
             .drop("channel_listed"))
 
 
-def keep_accepted(clips: DataFrame, channels: DataFrame, req: Requested) -> DataFrame:
-    """Only the rows that pass every rule."""
-    flagged = with_channel_flag(with_date(clips), channels)
-    passes = F.lit(True)
-    for _, fails, _ in rule_failures(req):
-        passes = passes & ~fails
-    return flagged.where(passes).drop("channel_listed")
-
-
 def keep_passing(clips: DataFrame, channels: DataFrame, req: Requested, rule: str) -> DataFrame:
     """Only the rows that pass one named rule (the single-rule filters)."""
     flagged = with_channel_flag(with_date(clips), channels)

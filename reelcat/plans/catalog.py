@@ -166,16 +166,6 @@ class CatalogStages:
     def catalog(self) -> DataFrame:
         return self.accepted.select(*CATALOG_COLUMNS)
 
-    def only(self, run_type: str | None) -> "CatalogStages":
-        """The same stages restricted to rows of one run type (all when ``None``)."""
-        if run_type is None:
-            return self
-
-        def keep(df):
-            return None if df is None else df.where(F.col("run_type") == run_type)
-        return CatalogStages(fields=keep(self.fields), clips=keep(self.clips), deduped=keep(self.deduped),
-                             dated=keep(self.dated), labelled=keep(self.labelled))
-
     def rejects(self) -> DataFrame:
         return rejects_of(self.labelled, self.malformed)
 
@@ -206,13 +196,20 @@ def fill_condensed_opponents(dated: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def stages_from_cards(cards: DataFrame, inputs: Inputs, params: dict[str, RunParams],
-                      dedupe: bool = True) -> CatalogStages:
-    """The catalog chain from card rows onwards."""
+                      run_type: str | None = None) -> CatalogStages:
+    """The catalog chain from card rows onwards, for one run type or (``None``) for both.
+
+    Other run types are left out after deduplication.  Only condensed games
+    take their opponent from the feed, so a full-game run needs no feed: it is
+    the run that writes the first one.
+    """
     fields = C.card_fields(cards)
     clips = C.build_clips(fields, inputs.aliases(), inputs.channels())
-    deduped = K.dedupe_clips(clips) if dedupe else clips
+    deduped = K.dedupe_clips(clips)
+    if run_type is not None:
+        fields, clips, deduped = (df.where(F.col("run_type") == run_type) for df in (fields, clips, deduped))
     dated = K.attach_dates(deduped, inputs.dates())
-    if P.CONDENSED_GAME in params:
+    if run_type != P.FULL_GAME:
         dated = fill_condensed_opponents(dated, inputs.feed())
     labelled = label_rejects(dated, inputs.channels(), Requested(params))
     return CatalogStages(fields=fields, clips=clips, deduped=deduped, dated=dated, labelled=labelled)
@@ -231,9 +228,9 @@ def shared_budget(params: dict[str, RunParams]) -> int | None:
     return budgets.pop()
 
 
-def crawl_stages(inputs: Inputs, params: dict[str, RunParams]) -> CatalogStages:
-    """The catalog chain over crawled search pages."""
-    return stages_from_cards(kept_cards(inputs, shared_budget(params)), inputs, params)
+def crawl_stages(inputs: Inputs, params: dict[str, RunParams], run_type: str | None = None) -> CatalogStages:
+    """The catalog chain over crawled search pages, for one run type or for both."""
+    return stages_from_cards(kept_cards(inputs, shared_budget(params)), inputs, params, run_type)
 
 
 def both_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:

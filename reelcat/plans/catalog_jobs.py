@@ -79,7 +79,7 @@ def _stages(spark, tables_dir, run_type=None, store_in=None, **param_changes) ->
     inputs = Inputs(spark, tables_dir)
     if store_in:
         inputs.store_parsed(store_in, through=shared_budget(params))
-    return crawl_stages(inputs, params).only(run_type), params
+    return crawl_stages(inputs, params, run_type), params
 
 
 def run_catalog(spark: SparkSession, stages: CatalogStages, out_dir: str, with_feed: bool) -> dict:
@@ -139,10 +139,10 @@ def condensed_from_written_feed(spark: SparkSession, tables_dir: str) -> DataFra
     out = new_run_dir(spark, "condensed_from_written_feed")
     params = {t: catalog_params(t) for t in P.RUN_TYPES}
     inputs = Inputs(spark, tables_dir).store_parsed(out, through=shared_budget(params))
-    full = crawl_stages(inputs, params).only(P.FULL_GAME)
+    full = crawl_stages(inputs, params, P.FULL_GAME)
     feed_path = sinks.write_feed(full.accepted.select(*CATALOG_COLUMNS, "page_no", "pos"), f"{out}/feed_csv")
     inputs.use_feed(sinks.read_csv_feed(spark, feed_path))
-    condensed = crawl_stages(inputs, params).only(P.CONDENSED_GAME)
+    condensed = crawl_stages(inputs, params, P.CONDENSED_GAME)
     return sinks.stored(spark, condensed.catalog(), f"{out}/catalog")
 
 

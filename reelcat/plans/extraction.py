@@ -144,10 +144,10 @@ def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search pages still due per crawl, and clip pages never fetched with a body."""
     inputs = Inputs(spark, tables_dir)
     facts = inputs.page_facts()
-    search = G.due_search_pages(inputs.t("search_pages", "crawl_id", "run_type", "page_no"), facts, LEAGUE_WORD)
+    search = G.due_search_pages(inputs.t("search_pages", "crawl_id", "run_type", "fetched_at"), facts, LEAGUE_WORD)
     fields = C.card_fields(S.cards_of(G.kept_pages(facts, None)))
     urls = fields.where(F.col("malformed_reason").isNull()).select("url").distinct()
-    fetched = inputs.t("detail_pages", "url", "html").where(F.col("html").isNotNull()).select("url")
+    fetched = inputs.detail_dates().select("url")  # one row per page with a body
     detail = (urls.join(fetched, "url", "left_anti")
               .select(F.lit("detail").alias("kind"), F.lit(None).cast("string").alias("crawl_id"),
                       F.lit(None).cast("string").alias("run_type"), F.lit(None).cast("int").alias("page_no"),

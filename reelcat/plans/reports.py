@@ -156,7 +156,7 @@ def full_without_condensed(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     feed = (inputs.feed().where(F.col("clip_type") == P.FULL_GAME)
             .select("home_team_name", "clip_date", "away_team_name").distinct())
-    cond = (crawl_stages(inputs, standard_params()).only(P.CONDENSED_GAME).accepted
+    cond = (crawl_stages(inputs, standard_params(), P.CONDENSED_GAME).accepted
             .select("home_team_name", "clip_date", "away_team_name"))
     return feed.join(cond, ["home_team_name", "clip_date", "away_team_name"], "left_anti")
 
@@ -164,7 +164,7 @@ def full_without_condensed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visiting_channel_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Condensed clips uploaded by the visiting team's channel, unresolvable by the feed lookup."""
     inputs = Inputs(spark, tables_dir)
-    stages = crawl_stages(inputs, standard_params()).only(P.CONDENSED_GAME)
+    stages = crawl_stages(inputs, standard_params(), P.CONDENSED_GAME)
     dated = K.attach_dates(stages.deduped, inputs.dates()).where(
         (F.col("clip_type") == P.CONDENSED_GAME) & F.col("clip_date").isNotNull())
     feed = inputs.feed()
@@ -230,7 +230,7 @@ def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, tables_dir)
     game = ["home_team_name", "clip_date", "away_team_name"]
-    catalog = (crawl_stages(inputs, standard_params()).only(P.FULL_GAME).accepted
+    catalog = (crawl_stages(inputs, standard_params(), P.FULL_GAME).accepted
                .select(*game).distinct())
     feed = inputs.feed().where(F.col("clip_type") == P.FULL_GAME).select(*game).distinct()
     added = catalog.join(feed, game, "left_anti").select(F.lit("added").alias("change"), *game)

@@ -8,7 +8,6 @@ writes can collide with, or remove, anything written before.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,7 +76,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def local_path(path: str) -> str:
     """Path without a ``file:`` scheme, for the local file system."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -93,6 +93,7 @@ class _TreeWalker(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[Node] = []
+        self.pending = ""  # the text node being read: the parser may hand it over in parts
 
     # Hooks for subclasses.
     def opened(self, node: Node) -> None:  # element pushed, stack[-1] is node
@@ -109,7 +110,16 @@ class _TreeWalker(HTMLParser):
             self.closing(self.stack[-1], len(self.stack) - 1)
             self.stack.pop()
 
+    def _end_text(self) -> None:
+        if self.pending:
+            data, self.pending = self.pending, ""
+            self.text(data)
+
+    def handle_comment(self, data):
+        self._end_text()
+
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         closes = IMPLIED_END.get(tag)
         if tag in ("dt", "dd", "li", "option"):
             # Close an open sibling of the same family up to the nearest list parent.
@@ -133,12 +143,14 @@ class _TreeWalker(HTMLParser):
         self.opened(node)
 
     def handle_startendtag(self, tag, attrs):
+        self._end_text()
         node = Node(tag, attrs)
         self.stack.append(node)
         self.opened(node)
         self._pop_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
+        self._end_text()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 self._pop_to(i)
@@ -146,12 +158,13 @@ class _TreeWalker(HTMLParser):
         # A stray end tag with no open element is ignored.
 
     def handle_data(self, data):
-        self.text(data)
+        self.pending += data
 
     def run(self, html: str) -> None:
         try:
             self.feed(html)
             self.close()
+            self._end_text()
             self._pop_to(0)
         except _StopParsing:
             pass

@@ -330,24 +330,18 @@ def test_team_games_with_files(spark, tables):
 def test_crawl_frontier(spark, tables, world):
     facts = world["facts"]
     kept = brute.kept_pages(facts, 0)
-    raw = pq.read_table(f"{tables}/search_pages.parquet", columns=["crawl_id", "run_type", "page_no"]).to_pylist()
-    crawls = defaultdict(set)
-    attempted = set()
-    for r in raw:
-        crawls[r["crawl_id"]].add(r["run_type"])
-        attempted.add((r["crawl_id"], r["page_no"]))
-    failed = {k for k in attempted if k not in facts}
+    raw = pq.read_table(f"{tables}/search_pages.parquet", columns=["crawl_id", "run_type", "fetched_at"]).to_pylist()
+    first_type = {}
+    for r in sorted(raw, key=lambda r: (r["fetched_at"], r["run_type"])):
+        first_type.setdefault(r["crawl_id"], r["run_type"])
     want = []
-    for c, types in crawls.items():
-        pages = sorted(p for (cc, p) in kept if cc == c)
-        if not pages:
-            due = 1
-        else:
-            f = facts[(c, pages[-1])]
-            due = f["current"] + 1 if f["current"] is not None and f["last"] is not None \
-                and f["current"] != f["last"] else None
-        if due is not None and (c, due) not in failed:
-            want.append(("search", c, min(types), due))
+    for crawl, run_type in first_type.items():
+        pages = [p for c, p in kept if c == crawl]
+        last = facts[(crawl, max(pages))] if pages else None
+        if last is None:
+            want.append(("search", crawl, run_type, 1))
+        elif None not in (last["current"], last["last"]) and last["current"] != last["last"]:
+            want.append(("search", crawl, last["run_type"], last["current"] + 1))
     aliases, channels = brute.lookups(tables)
     texts = brute.detail_dates(tables)
     urls = {brute.card_fields(x, aliases, channels)["url"] for x in brute.card_rows(facts, kept)

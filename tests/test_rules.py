@@ -18,6 +18,7 @@ from reelcat.operators import archive as A
 from reelcat.operators import clips as K
 from reelcat.operators.paging import kept_pages
 from reelcat.operators.validate import Requested, label_rejects
+from reelcat.plans.catalog import fill_condensed_opponents
 from reelcat.params import RunParams, parse_dry_run, resolve_params
 from reelcat.plans import sinks
 from reelcat.session import new_run_dir
@@ -79,12 +80,12 @@ def test_channel_path_keeps_slash_and_case(spark):
 # ---------------------------------------------------------------- durations
 
 def test_durations(spark):
-    texts = ["4:23:33", "10:20", "75:99", "0:00", "45", "1:2:3:4", "a:b", "", None, "1: 2", "LIVE"]
-    assert _one_col(spark, texts, X.duration_seconds) == [15813, 620, 4599, 0] + [None] * 7
+    texts = ["2:30:00", "15:05", "75:99", "0:00", "45", "1:2:3:4", "a:b", "", None, "1: 2", "LIVE"]
+    assert _one_col(spark, texts, X.duration_seconds) == [9000, 905, 4599, 0] + [None] * 7
 
 
 def test_durations_round_trip(spark):
-    seconds = [0, 59, 60, 3599, 3600, 15813, 86399, 400000]
+    seconds = [0, 59, 60, 3599, 3600, 9000, 86399, 400000]
     texts = [f"{s // 3600}:{s % 3600 // 60:02d}:{s % 60:02d}" for s in seconds]
     assert _one_col(spark, texts, X.duration_seconds) == seconds
 
@@ -136,7 +137,7 @@ SEARCH_PAGE = """
 def test_search_page_walker():
     cards, current, last = parse_search_page(SEARCH_PAGE)
     assert cards == [
-        ("JB-누리 풀영상", "/v/10?from=search&x=1", "4:23:33", "/owlsvod"),
+        ("JB-누리 풀영상", "/v/10?from=search&x=1", "2:30:00", "/owlsvod"),
         ("풀영상", "/v/11", None, None),
     ]
     assert (current, last) == (" 1 ", "3")
@@ -211,15 +212,20 @@ def test_dry_run_flag(value, want):
 
 CLIP_SCHEMA = ("clip_id string, clip_type string, url string, length bigint, channel_path string, "
                "home_team_name string, away_team_name string, year int, month int, day int")
-FULL = ("13820293", "full_game", "https://tv.example.org/v/13820293", 15813, "/owlsvod",
-        "Nuri Owls", "JB Foxes", 2020, 5, 16)
-COND = ("13875922", "condensed_game", "https://tv.example.org/v/13875922", 620, "/foxesvod",
-        "JB Foxes", "Nuri Owls", 2020, 5, 19)
-D16 = dt.date(2020, 5, 16)
+GAME_DAY, LATER_DAY = dt.date(2021, 8, 7), dt.date(2021, 8, 24)
+
+
+def _clip(number, clip_type, length, channel, home, away, day):
+    return (str(number), clip_type, f"https://tv.example.org/v/{number}", length, channel, home, away,
+            day.year, day.month, day.day)
+
+
+FULL = _clip(501, "full_game", 9000, "/owlsvod", "Nuri Owls", "JB Foxes", GAME_DAY)
+COND = _clip(502, "condensed_game", 900, "/foxesvod", "JB Foxes", "Nuri Owls", LATER_DAY)
 
 
 def _params(**kw):
-    base = dict(clip_type="full_game", start_date=D16, end_date=D16, min_length=3600, max_length=None)
+    base = dict(clip_type="full_game", start_date=GAME_DAY, end_date=GAME_DAY, min_length=3600, max_length=None)
     base.update(kw)
     return RunParams(**base)
 
@@ -243,41 +249,41 @@ def _with(record, **changes):
     return tuple(values[n] for n in names)
 
 
-@pytest.mark.parametrize("record,params,code", [
-    (FULL, _params(), None),
-    (COND, _params(start_date=dt.date(2020, 5, 19), end_date=dt.date(2020, 5, 19)), "type_mismatch"),
-    (FULL, _params(min_length=16000), "too_short"),
-    (FULL, _params(max_length=1600), "too_long"),
-    (_with(FULL, channel_path="/fanpage"), _params(), "bad_channel"),
-    (_with(FULL, channel_path=None), _params(), "bad_channel"),
-    (_with(FULL, year=None, month=None, day=None), _params(), "date_unknown"),
-    (FULL, _params(start_date=dt.date(2020, 5, 17), end_date=dt.date(2020, 5, 19)), "date_out_of_range"),
-    (FULL, _params(start_date=dt.date(2020, 5, 15), end_date=dt.date(2020, 5, 13)), "date_out_of_range"),
-    (_with(FULL, home_team_name="Unknown Team"), _params(), "home_unknown"),
-    (_with(FULL, home_team_name=None), _params(), "home_unknown"),
-    (_with(FULL, away_team_name="Unknown Team"), _params(), "away_unknown"),
-    (FULL, _params(team_name="MK Stallions"), "team_mismatch"),
-    (FULL, _params(team_name="JB Foxes"), None),
-    (_with(FULL, length=3600), _params(), None),
-    (_with(COND, length=3600), _params(clip_type="condensed_game", min_length=None, max_length=3600,
-                                       start_date=dt.date(2020, 5, 19), end_date=dt.date(2020, 5, 19)), None),
-    (_with(COND, channel_path="/fanpage"), _params(), "type_mismatch"),
-    (_with(FULL, channel_path="/hanulball"), _params(), None),
+DAY = dt.timedelta(days=1)
+CONDENSED_RUN = dict(clip_type="condensed_game", min_length=None, max_length=3600, start_date=LATER_DAY, end_date=LATER_DAY)
+
+
+# Each rule just kept and just broken, then two broken at once: the first in order counts.
+@pytest.mark.parametrize("clip,changes,run,code", [
+    (FULL, {}, {}, None),
+    (COND, {}, CONDENSED_RUN, None),
+    (FULL, {}, CONDENSED_RUN, "type_mismatch"),
+    (FULL, {"clip_type": None}, {}, "type_mismatch"),
+    (FULL, {"length": 3600}, {}, None),
+    (FULL, {"length": 3599}, {}, "too_short"),
+    (FULL, {"length": None}, {}, "too_short"),
+    (COND, {"length": 3600}, CONDENSED_RUN, None),
+    (COND, {"length": 3601}, CONDENSED_RUN, "too_long"),
+    (FULL, {"channel_path": "/hanulball"}, {}, None),
+    (FULL, {"channel_path": "/OwlsVod"}, {}, "bad_channel"),
+    (FULL, {"channel_path": None}, {}, "bad_channel"),
+    (FULL, {"day": None}, {}, "date_unknown"),
+    (FULL, {}, {"start_date": GAME_DAY - DAY, "end_date": GAME_DAY}, None),
+    (FULL, {}, {"start_date": GAME_DAY, "end_date": GAME_DAY + DAY}, None),
+    (FULL, {}, {"start_date": GAME_DAY + DAY, "end_date": GAME_DAY + DAY}, "date_out_of_range"),
+    (FULL, {}, {"start_date": GAME_DAY + DAY, "end_date": GAME_DAY - DAY}, "date_out_of_range"),
+    (FULL, {"home_team_name": None}, {}, "home_unknown"),
+    (FULL, {"home_team_name": "Unknown Team", "away_team_name": "Unknown Team"}, {}, "home_unknown"),
+    (FULL, {"away_team_name": "Unknown Team"}, {}, "away_unknown"),
+    (FULL, {}, {"team_name": "Nuri Owls"}, None),
+    (FULL, {}, {"team_name": "JB Foxes"}, None),
+    (FULL, {}, {"team_name": "DH Titans"}, "team_mismatch"),
+    (FULL, {"length": 1, "channel_path": None, "day": None}, {}, "too_short"),
 ])
-def test_validation_rules(spark, record, params, code):
-    got, message = _outcome(spark, record, params)
+def test_validation_rules(spark, clip, changes, run, code):
+    got, message = _outcome(spark, _with(clip, **changes), _params(**run))
     assert got == code
-    if code is None:
-        assert message is None
-    else:
-        assert message.startswith(dict(P.REJECT_RULES)[code])
-
-
-def test_window_edges(spark):
-    params = _params(start_date=dt.date(2020, 5, 15), end_date=D16)
-    assert _outcome(spark, _with(FULL, day=15), params)[0] is None
-    assert _outcome(spark, _with(FULL, day=16), params)[0] is None
-    assert _outcome(spark, _with(FULL, day=17), params)[0] == "date_out_of_range"
+    assert message is None if code is None else message.startswith(dict(P.REJECT_RULES)[code])
 
 
 # ---------------------------------------------------------------- archive names and plan
@@ -288,18 +294,18 @@ SHOW = "Hanul Baseball League"
 def test_file_names(spark):
     paths = A.archive_paths(spark.createDataFrame([FULL, COND], CLIP_SCHEMA), SHOW)
     rows = {r["clip_id"]: r for r in paths.collect()}
-    assert rows["13820293"]["video_file"] == \
-        "Hanul Baseball League - S2020E13820293 - 2020.05.16 - JB Foxes at Nuri Owls.mp4"
-    assert rows["13875922"]["thumbnail_file"] == \
-        "Hanul Baseball League - S2020E13875922 - 2020.05.19 - Nuri Owls at JB Foxes (condensed).jpg"
-    assert rows["13820293"]["tmp_video"].startswith("tmp/")
-    assert rows["13820293"]["output_thumbnail"].startswith("output/")
+    assert rows["501"]["video_file"] == \
+        "Hanul Baseball League - S2021E501 - 2021.08.07 - JB Foxes at Nuri Owls.mp4"
+    assert rows["502"]["thumbnail_file"] == \
+        "Hanul Baseball League - S2021E502 - 2021.08.24 - Nuri Owls at JB Foxes (condensed).jpg"
+    assert rows["501"]["tmp_video"].startswith("tmp/")
+    assert rows["501"]["output_thumbnail"].startswith("output/")
 
 
 def test_media_tags(spark):
     paths = A.archive_paths(spark.createDataFrame([FULL], CLIP_SCHEMA), SHOW)
     tags = {r["tag"]: r["value"] for r in A.media_tags(paths, SHOW).collect()}
-    assert tags == {"©ART": SHOW, "tvsh": SHOW, "©nam": "JB Foxes at Nuri Owls", "©day": "2020-05-16"}
+    assert tags == {"©ART": SHOW, "tvsh": SHOW, "©nam": "JB Foxes at Nuri Owls", "©day": "2021-08-07"}
 
 
 def _expected_flags(vt, vo, tt, to, same):
@@ -338,18 +344,23 @@ def test_archive_plan_all_file_states(spark, same):
 
 # ---------------------------------------------------------------- opponent lookup
 
-def test_fill_opponent_first_row_wins(spark):
+def test_opponent_is_that_of_the_first_feed_game(spark):
     feed = spark.createDataFrame(
-        [(3, "Nuri Owls", "MK Stallions", D16), (1, "Nuri Owls", "JB Foxes", D16),
-         (2, "Nuri Owls", "GW Rangers", D16), (4, "DH Titans", "Nuri Owls", D16),
-         (5, "DH Titans", None, dt.date(2020, 5, 17))],
+        [(9, "Nuri Owls", "MK Stallions", GAME_DAY), (4, "Nuri Owls", "JB Foxes", GAME_DAY),
+         (5, "DH Titans", None, LATER_DAY)],
         "feed_order bigint, home_team_name string, away_team_name string, clip_date date")
     dated = spark.createDataFrame(
-        [("a", "Nuri Owls", D16, None), ("b", "JB Foxes", D16, None), ("c", "Nuri Owls", None, "kept"),
-         ("d", "Unknown Team", D16, None), ("e", "DH Titans", dt.date(2020, 5, 17), None)],
-        "url string, home_team_name string, clip_date date, away_team_name string")
-    got = {r["url"]: r["away_team_name"] for r in K.fill_opponent(dated, feed).collect()}
-    assert got == {"a": "JB Foxes", "b": "Unknown Team", "c": "kept", "d": "Unknown Team", "e": None}
+        [("two games", "condensed_game", "Nuri Owls", GAME_DAY, None), ("no game", "condensed_game", "JB Foxes", GAME_DAY, None),
+         ("no date", "condensed_game", "Nuri Owls", None, "kept"), ("no opponent", "condensed_game", "DH Titans", LATER_DAY, None),
+         ("full game", "full_game", "Nuri Owls", GAME_DAY, "kept")],
+        "url string, run_type string, home_team_name string, clip_date date, away_team_name string")
+    got = {r["url"]: r["away_team_name"] for r in fill_condensed_opponents(dated, feed).collect()}
+    assert got == {"two games": "JB Foxes", "no game": "Unknown Team", "no date": "kept", "no opponent": None, "full game": "kept"}
+
+
+def test_a_text_node_ends_at_the_next_tag():
+    page = '<div id="clipInfoArea"><div class="watch_title"><div class="title_info"><span class="date">2020.05.16 < x<b>y</b></span>'
+    assert parse_detail_date(page) == "2020.05.16 < x"
 
 
 # ---------------------------------------------------------------- page budget
@@ -377,11 +388,11 @@ def test_feed_round_trip(spark):
     path = sinks.write_feed(catalog, f"{new_run_dir(spark, 'test_feed')}/feed")
     back = sinks.read_csv_feed(spark, path)
     feed = K.read_feed(back).orderBy("feed_order").collect()
-    assert [r["clip_id"] for r in feed] == ["13875922", "13820293", "13820293"]
+    assert [r["clip_id"] for r in feed] == ["502", "501", "501"]
     assert feed[2]["home_team_name"] == 'Nuri "Owls" '
     assert feed[2]["away_team_name"] == ""
     assert feed[2]["channel_path"] == " /owlsvod"
-    assert feed[1]["length"] == 15813 and feed[1]["clip_date"] == D16
+    assert feed[1]["length"] == 9000 and feed[1]["clip_date"] == GAME_DAY
 
 
 def test_text_before_the_first_tag_is_no_field():
