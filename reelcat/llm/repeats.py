@@ -228,7 +228,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, keep_first: bool = Tr
     found = stored(texts.select("row", "text").mapInArrow(
         _passages(length), "row long, first long, windows int, anchor long, mark long"), "passages")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("mark") != F.max("mark")).alias("mixed"))
-    again = stored(found.join(shared.filter("n > 1").drop("n"), "anchor"), "shared-passages")
+    # Stored first, so that the join starts from two plain tables and a crowded anchor's rows can be split.
+    shared = stored(shared.filter("n > 1").drop("n"), "shared-anchors")
+    again = stored(found.join(shared, "anchor"), "shared-passages")
     groups = stored(again.groupBy("anchor", "mark", "mixed").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "first", "windows")).alias("one")), "passage-groups")
 
