@@ -115,7 +115,7 @@ SEARCH_PAGE = """
 </div></div></div>
 <div id="clip_list">
  <div class="thl extra"><div class="thl_a">
-  <a class="cds_thm" href="#"><img src=t.jpg><span class="tm_b">4:23:33</span></a>
+  <a class="cds_thm" href="#"><img src=t.jpg><span class="tm_b">2:30:00</span></a>
   <div class="inner"><dl>
     <dt><a title="JB-누리 풀영상" href="/v/10?from=search&amp;x=1">ignored</a></dt>
     <dd><span class="ch_txt"><a href="/owlsvod">ignored</a></span></dd>
