@@ -46,16 +46,19 @@ def display_title(clip_type="clip_type"):
         .otherwise(title)
 
 
-def archive_paths(catalog: DataFrame, show: str) -> DataFrame:
-    """Video and thumbnail names and their temp and output paths, one row per url."""
-    clips = unique_clips(catalog)
+def with_file_names(clips: DataFrame, show: str) -> DataFrame:
+    """Add the date and the media-server names of the video and thumbnail of each clip."""
     clip_date = date_from_parts("year", "month", "day")
     stem = F.concat(F.lit(show + " - S"), F.col("year").cast("string"), F.lit("E"), F.col("clip_id"),
                     F.lit(" - "), ymd_dotted(clip_date), F.lit(" - "), display_title())
-    named = clips.select("*", F.concat(stem, F.lit(P.VIDEO_SUFFIX)).alias("video_file"),
-                         F.concat(stem, F.lit(P.THUMBNAIL_SUFFIX)).alias("thumbnail_file"),
-                         clip_date.alias("clip_date"))
-    return named.select(
+    return clips.select("*", F.concat(stem, F.lit(P.VIDEO_SUFFIX)).alias("video_file"),
+                        F.concat(stem, F.lit(P.THUMBNAIL_SUFFIX)).alias("thumbnail_file"),
+                        clip_date.alias("clip_date"))
+
+
+def archive_paths(catalog: DataFrame, show: str) -> DataFrame:
+    """Video and thumbnail names and their temp and output paths, one row per url."""
+    return with_file_names(unique_clips(catalog), show).select(
         "url", "clip_type", "video_file", "thumbnail_file",
         F.concat(F.lit(P.TMP_PREFIX), "video_file").alias("tmp_video"),
         F.concat(F.lit(P.OUTPUT_PREFIX), "video_file").alias("output_video"),
@@ -181,6 +184,57 @@ def archive_orphans(files: DataFrame, paths: DataFrame) -> DataFrame:
             .groupBy("location", "file_name").agg(F.max("size_bytes").alias("size_bytes")))
 
 
+def archive_renames(files: DataFrame, paths: DataFrame, show: str) -> DataFrame:
+    """Archived files whose clip now has another name, with that name.
+
+    A file name holds its clip's id between the season and the next " - ".  An
+    id may itself hold " - ", so every reading of the name is looked up.
+    ``taken`` tells that the new name is already present at the location.
+    """
+    present = files.where(F.col("size_bytes") > 0).select("location", "file_name").distinct()
+    start = show + " - S"
+    suffix = F.right("file_name", F.lit(4))
+    named = (present.where(F.col("file_name").startswith(start) & suffix.isin(P.VIDEO_SUFFIX, P.THUMBNAIL_SUFFIX)
+                           & F.substring("file_name", len(start) + 1, 5).rlike(r"\A[0-9]{4}E\z"))
+             .withColumn("suffix", suffix)
+             .withColumn("rest", F.substring("file_name", len(start) + 6, 2**31 - 1)))
+    ends = F.filter(F.sequence(F.lit(1), F.greatest(F.length("rest"), F.lit(1))),
+                    lambda i: F.substring(F.col("rest"), i, F.lit(3)) == " - ")
+    ids = F.transform(ends, lambda i: F.substring(F.col("rest"), F.lit(1), i - 1))
+    current = paths.select("clip_id", F.explode(F.array("video_file", "thumbnail_file")).alias("new_name")) \
+        .withColumn("suffix", F.right("new_name", F.lit(4)))
+    renamed = (named.select("location", "file_name", "suffix", F.explode(ids).alias("clip_id"))
+               .join(current, ["clip_id", "suffix"]).groupBy("location", "file_name")
+               .agg(F.min("new_name").alias("new_name"),
+                    F.bool_or(F.col("new_name") == F.col("file_name")).alias("is_current"))
+               .where(~F.col("is_current")))
+    there = present.select("location", F.col("file_name").alias("new_name"), F.lit(True).alias("there"))
+    return renamed.join(there, ["location", "new_name"], "left").select(
+        "location", "file_name", "new_name", F.coalesce("there", F.lit(False)).alias("taken"))
+
+
+def game_library(catalog: DataFrame, presence: DataFrame, show: str) -> DataFrame:
+    """Per game (date, home, away): links of its full and condensed clips, and which kind is published.
+
+    Crawls that accepted the same clip list it once; a kind without clips has
+    an empty list.  A kind is published when the video of one of its clips is
+    in the output folder.
+    """
+    game = ["clip_date", "home_team_name", "away_team_name"]
+    clips = with_file_names(catalog.drop("crawl_id"), show).select(*game, "clip_type", "url", "video_file").distinct()
+    output = presence.where("in_output").select(F.col("file_name").alias("video_file"), F.lit(True).alias("out"))
+    found = clips.join(output, "video_file", "left")
+
+    def links(kind):
+        return F.array_sort(F.collect_set(F.when(F.col("clip_type") == kind, F.col("url"))))
+
+    def published(kind):
+        return F.bool_or((F.col("clip_type") == kind) & F.col("out").isNotNull())
+    return found.groupBy(*game).agg(
+        links(P.FULL_GAME).alias("full_clips"), links(P.CONDENSED_GAME).alias("condensed_clips"),
+        published(P.FULL_GAME).alias("full_published"), published(P.CONDENSED_GAME).alias("condensed_published"))
+
+
 def season_archive_report(plan: DataFrame) -> DataFrame:
     """Per season and clip type: clips, published, and pending downloads, thumbnails, moves."""
     def count_if(c):

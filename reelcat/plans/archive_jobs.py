@@ -1,8 +1,8 @@
 """Archive jobs: file names, tags, presence and the work lists of a run.
 
 The catalog side is the accepted rows of both standing runs; the archive side
-is the ``archive_files`` listing.  The plan is stored once per run and every
-work list is read from the stored plan.
+is the ``archive_files`` listing.  Each job computes the plan it needs from the
+tables and stores it before deriving its work list.
 """
 
 from __future__ import annotations
@@ -140,6 +140,19 @@ def archive_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.archive_orphans(inputs.t("archive_files", "location", "file_name", "size_bytes"), paths)
 
 
+def archive_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived files to rename rather than download again, because their game was corrected."""
+    paths, show, inputs = _paths(spark, tables_dir)
+    return A.archive_renames(inputs.t("archive_files", "location", "file_name", "size_bytes"), paths, show)
+
+
+def game_library(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive's table of contents: each game's clips, and what of them is published."""
+    inputs = Inputs(spark, tables_dir)
+    presence = A.scan_archive(inputs.t("archive_files", "location", "file_name", "size_bytes"))
+    return A.game_library(both_catalogs(spark, tables_dir), presence, A.league_name(inputs.channels()))
+
+
 def scan_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file name: present (non-empty) in temp and in output."""
     return A.scan_archive(Inputs(spark, tables_dir).t("archive_files", "location", "file_name", "size_bytes"))

@@ -240,6 +240,22 @@ def write_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_csv_feed(spark, path).select(*sinks.FEED_FIELDS)
 
 
+def schedule_from_run_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The opponent of each home team and date, from the feed files that many runs left.
+
+    Every full-game crawl writes a feed file of its own; all files are read
+    back as one feed, in order of crawl and line.  The first row of a home team
+    and date counts; ``opponents`` tells how many different ones the files name.
+    """
+    stages, _ = _stages(spark, tables_dir, P.FULL_GAME)
+    path = sinks.write_run_feeds(stages.accepted, f"{new_run_dir(spark, 'run_feeds')}/feeds")
+    first = F.min_by(F.struct("away_team_name", "clip_id", F.col("feed_order.crawl_id").alias("crawl_id")), "feed_order")
+    return (K.read_feed(sinks.read_run_feeds(spark, path)).groupBy("home_team_name", "clip_date")
+            .agg(first.alias("first"), F.count_distinct("away_team_name").alias("opponents"))
+            .select("home_team_name", "clip_date", "first.away_team_name", "first.clip_id", "first.crawl_id",
+                    "opponents"))
+
+
 def write_feed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the full-game catalog as a JSON-lines feed and return it read back."""
     stages, _ = _stages(spark, tables_dir, P.FULL_GAME)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcat import profile as P
@@ -11,7 +11,7 @@ from reelcat.operators import cards as C
 from reelcat.operators import clips as K
 from reelcat.operators.lookup import lookup_side
 from reelcat.operators.paging import kept_pages
-from reelcat.params import CATALOG_PAGES, KST, LOOKBACK_DAYS, resolve_params
+from reelcat.params import CATALOG_END, CATALOG_PAGES, CATALOG_START, KST, LOOKBACK_DAYS, resolve_params
 from reelcat.plans.catalog import Inputs, both_catalogs, crawl_stages, standard_params
 from reelcat.sources import pages as S
 
@@ -161,6 +161,99 @@ def full_without_condensed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.join(cond, ["home_team_name", "clip_date", "away_team_name"], "left_anti")
 
 
+def backfill_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest runs of default length that cover every game without a condensed clip.
+
+    Each run starts on the first day with a missing game that no earlier run
+    covers.  Runs are chosen over the days of the catalog's window, one entry a
+    day, so that step does not grow with the games.
+    """
+    per_day = (full_without_condensed(spark, tables_dir)
+               .where(F.col("clip_date").between(F.lit(CATALOG_START), F.lit(CATALOG_END)))
+               .groupBy("clip_date").agg(F.count(F.lit(1)).alias("games")))
+    days = F.array_sort(F.collect_list("clip_date"))
+    starts = F.aggregate(days, F.array().cast("array<date>"), lambda runs, day: F.when(
+        F.coalesce(day <= F.date_add(F.try_element_at(runs, F.lit(-1)), LOOKBACK_DAYS), F.lit(False)), runs)
+        .otherwise(F.array_append(runs, day)))
+    runs = (per_day.agg(starts.alias("starts")).select(F.explode("starts").alias("start_date"))
+            .withColumn("end_date", F.date_add("start_date", LOOKBACK_DAYS)))
+    covered = runs.withColumn("clip_date", F.explode(F.sequence("start_date", "end_date")))
+    return covered.join(per_day, "clip_date").groupBy("start_date", "end_date").agg(F.sum("games").alias("games"))
+
+
+def alias_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams that unknown aliases in full-game titles probably mean, by the feed's games.
+
+    A clip whose title has one known and one unknown alias supports the team
+    that met the known one on the clip's date, on the same sides.  ``clips``
+    counts the supporting links; ``best`` marks an alias's most supported teams.
+    """
+    inputs = Inputs(spark, tables_dir)
+    fields = C.card_fields(S.cards_of(inputs.page_facts()))
+    full = fields.where((F.col("clip_type") == P.FULL_GAME) & F.col("url").isNotNull())
+    titles = full.select("url", "away_alias", "home_alias").distinct()
+    names = inputs.aliases().distinct()
+    known = titles
+    for side in ("home", "away"):
+        known = known.join(lookup_side(names.select(F.col("alias").alias(f"{side}_alias"), F.col("team_name").alias(side),
+                                                    F.lit(True).alias(f"{side}_known"))), f"{side}_alias", "left")
+    home_known, away_known = F.col("home_known").isNotNull(), F.col("away_known").isNotNull()
+    dates = inputs.dates().where(F.col("clip_date").isNotNull()).select("url", "clip_date")
+    open_side = (known.where(home_known != away_known).join(dates, "url")
+                 .select("url", "clip_date", home_known.alias("home_is_known"),
+                         F.coalesce("home", "away").alias("known_team"),
+                         F.when(home_known, F.col("away_alias")).otherwise(F.col("home_alias")).alias("alias")))
+    games = inputs.feed().select("clip_date", "home_team_name", "away_team_name").distinct()
+    sides = games.select("clip_date", F.explode(F.array(
+        F.struct(F.lit(True).alias("home_is_known"), F.col("home_team_name").alias("known_team"),
+                 F.col("away_team_name").alias("team_name")),
+        F.struct(F.lit(False).alias("home_is_known"), F.col("away_team_name").alias("known_team"),
+                 F.col("home_team_name").alias("team_name")))).alias("s")).select("clip_date", "s.*")
+    support = (open_side.join(sides, ["clip_date", "home_is_known", "known_team"])
+               .join(lookup_side(names.select("team_name").distinct()), "team_name", "left_semi")
+               .groupBy("alias", "team_name").agg(F.count_distinct("url").alias("clips")))
+    most = F.max("clips").over(Window.partitionBy("alias"))
+    return support.withColumn("best", F.col("clips") == most).select("alias", "team_name", "clips", "best")
+
+
+def unclipped_feed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and year: feed game days without any listed clip, and why.
+
+    A day inside the dates that some crawl listed is a missing upload; any
+    other day was reached by no crawl.  Cards of parsed pages and landed
+    deliveries count alike, whatever their duration text.
+    """
+    inputs = Inputs(spark, tables_dir)
+    columns = ["crawl_id", "run_type", "page_no", "pos", "title", "href", "length_text", "channel_href"]
+    cards = S.cards_of(inputs.page_facts()).select(*columns).unionByName(inputs.t("landed_cards", *columns))
+    fields = C.card_fields(cards).withColumn("malformed_reason", F.nullif("malformed_reason", F.lit("bad_length")))
+    clips = (C.build_clips(fields, inputs.aliases(), inputs.channels())
+             .select("crawl_id", "url", "clip_type", "home_team_name", "away_team_name").distinct())
+    dated = K.attach_dates(clips, inputs.dates().where(F.col("clip_date").isNotNull()))
+    feed = inputs.feed()
+    played = dated.where(F.col("clip_type").isin(P.FULL_GAME, P.CONDENSED_GAME)).join(
+        lookup_side(K.first_opponents(feed)), ["home_team_name", "clip_date"], "left")
+    away = F.when(F.col("clip_type") == P.CONDENSED_GAME, K.opponent_from_feed()).otherwise(F.col("away_team_name"))
+    clipped = played.select(F.explode(F.array("home_team_name", away)).alias("team"),
+                            F.col("clip_date").alias("day")).distinct().withColumn("clipped", F.lit(True))
+
+    # Days reached by a crawl: the furthest end among the crawls that start by that day.  One row a calendar day.
+    spans = dated.groupBy("crawl_id").agg(F.min("clip_date").alias("day"), F.max("clip_date").alias("end"))
+    teams = lookup_side(inputs.aliases().select(F.col("team_name").alias("team")).distinct())
+    game_days = (feed.select(F.explode(F.array("home_team_name", "away_team_name")).alias("team"),
+                             F.col("clip_date").alias("day")).distinct().join(teams, "team", "left_semi"))
+    calendar = (spans.select("day", "end").unionByName(game_days.select("day", F.lit(None).cast("date").alias("end")))
+                .groupBy("day").agg(F.max("end").alias("end")))
+    reached = calendar.select("day", F.coalesce(F.max("end").over(Window.orderBy("day")) >= F.col("day"), F.lit(False))
+                              .alias("reached"))
+    unclipped = F.col("clipped").isNull()
+    return (game_days.join(clipped, ["team", "day"], "left").join(reached, "day")
+            .groupBy("team", F.year("day").alias("year"))
+            .agg(F.count(F.lit(1)).alias("game_days"), F.count_if(unclipped).alias("unclipped_days"),
+                 F.count_if(unclipped & F.col("reached")).alias("missing_uploads"),
+                 F.count_if(unclipped & ~F.col("reached")).alias("unreached_days")))
+
+
 def visiting_channel_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Condensed clips uploaded by the visiting team's channel, unresolvable by the feed lookup."""
     inputs = Inputs(spark, tables_dir)

@@ -32,38 +32,65 @@ def stored(spark: SparkSession, df: DataFrame, path: str, partition_by=None) ->
     return spark.read.parquet(path)
 
 
+FEED_ORDER = ["crawl_id", "page_no", "pos"]
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+
+
+def _feed_text(catalog: DataFrame) -> DataFrame:
+    return catalog.select(*FEED_ORDER, *[F.col(c).cast("string").alias(c) for c in FEED_FIELDS])
+
+
 def write_feed(catalog: DataFrame, path: str) -> str:
-    """Write the catalog as one CSV feed file with a header line.
+    """Write the catalog as one CSV feed file with a header line, into the new folder ``path``.
 
     Rows are ordered by ``(crawl_id, page_no, pos)``; values are written as
     they are (no trimming), with embedded quotes doubled.  ``catalog`` must
-    carry ``crawl_id``, ``page_no`` and ``pos``.
+    carry ``crawl_id``, ``page_no`` and ``pos``.  The one task that writes the
+    file also sorts it, so the order does not depend on which executor held
+    which rows; the sort spills to disk.  An existing folder is an error.
     """
-    text = catalog.select("crawl_id", "page_no", "pos",
-                          *[F.col(c).cast("string").alias(c) for c in FEED_FIELDS])
-    ordered = text.orderBy("crawl_id", "page_no", "pos").drop("crawl_id", "page_no", "pos")
-    (ordered.coalesce(1).write.mode("overwrite")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", '""').option("lineSep", "\n")
-     .csv(path))
+    ordered = _feed_text(catalog).repartition(1).sortWithinPartitions(*FEED_ORDER).select(*FEED_FIELDS)
+    ordered.write.options(**CSV_FORMAT, emptyValue='""', lineSep="\n").csv(path)
     return path
 
 
+def write_run_feeds(catalog: DataFrame, path: str) -> str:
+    """Write a feed file per crawl, each in a folder named for its crawl, under the new folder ``path``."""
+    (_feed_text(catalog).repartition("crawl_id").sortWithinPartitions(*FEED_ORDER)
+     .select("crawl_id", *FEED_FIELDS)
+     .write.partitionBy("crawl_id").options(**CSV_FORMAT, emptyValue='""', lineSep="\n").csv(path))
+    return path
+
+
+def _csv_reader(spark: SparkSession):
+    # No text stands for NULL, so a quoted empty value reads back as empty text.
+    return spark.read.options(**CSV_FORMAT, multiLine=True, nullValue="\u0000", mode="PERMISSIVE")
+
+
 def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV feed as text columns bound by header name, in file order.
+    """Read a feed of one or more CSV files as text columns bound by header name.
 
-    Each feed file is read whole (``multiLine``), so the row numbers that
-    ``monotonically_increasing_id`` gives rise in file order; they become
-    ``feed_line``.  A repeated header line is kept as a row, for
+    ``feed_line`` orders the rows: file by file by name, then by line.  It is
+    a pair, as each file is read whole by one task (``multiLine``) and only
+    the order within a file follows ``monotonically_increasing_id``.  A
+    repeated header line is kept as a row, for
     :func:`reelcat.operators.clips.read_feed` to drop.
     """
-    # No text stands for NULL, so a quoted empty value reads back as empty text.
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", "\u0000").option("mode", "PERMISSIVE").csv(path))
+    raw = _csv_reader(spark).csv(path)
     cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in FEED_FIELDS]
-    return raw.select(F.monotonically_increasing_id().alias("feed_line"), *cols)
+    line = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    return raw.select(line.alias("feed_line"), *cols)
+
+
+def read_run_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """All files of :func:`write_run_feeds` as one feed, in order of crawl, then line.
+
+    ``feed_line`` is the pair (crawl_id, line).
+    """
+    raw = _csv_reader(spark).schema(f"{FEED_SCHEMA}, crawl_id string").csv(path)
+    line = F.struct("crawl_id", F.monotonically_increasing_id().alias("line"))
+    return raw.select(line.alias("feed_line"), *FEED_FIELDS)
 
 
 def write_json_feed(catalog: DataFrame, path: str) -> str:
