@@ -46,7 +46,8 @@ class Encoder:
     """Token ids of whole texts, reusing the ids of strings seen before.
 
     The vocabulary never joins what white space separates, so equal strings
-    between white space have equal ids wherever they stand.
+    between white space have equal ids wherever they stand.  The name of a
+    special token, such as an end of text, has that token's id.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -54,7 +55,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _strings(self, strings: list[str]) -> list[bytes]:
@@ -63,7 +64,8 @@ class Encoder:
             self.known = {}
         known = self.known
         missing = [s for s in strings if s not in known]
-        parts = [PIECES.findall(s.lower()) if PLAIN.fullmatch(s) else [s] for s in missing]
+        parts = [PIECES.findall(s.lower()) if PLAIN.fullmatch(s) and not any(t in s for t in self.special) else [s]
+                 for s in missing]
         new = list({p for some in parts for p in some if p not in known})
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[piece] = array("I", found.ids).tobytes()

@@ -4,9 +4,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reelcat.llm.packing import match_lengths, packed_documents
+from reelcat.llm.packing import Encoder, match_lengths, packed_documents
 
 
 def test_matches_fill_sequences_without_overlap():
@@ -46,3 +47,12 @@ def test_pieces_hold_the_tokens_of_every_document(spark, tables, documents, empt
         held.sort()
         assert held[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(held, held[1:])) and sum(held[-1]) <= 2048
     assert packed_documents(spark, empty).collect() == []
+
+
+def test_remembered_strings_have_the_ids_of_whole_texts():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["", "one<|endoftext|>two <|startoftext|>", "<|ENDOFTEXT|> it's 1999's Caf\u00e9", "\u00c5ngstr\u00f6m\u00a0x  cafe\u0301",
+             "\u4f60\u597d world\tWORLD'LL \u0130stanbul", "''s '' 's x\u00b2 \u00aa \u00b5m"]
+    tokenizer = Tokenizer.from_file(vocabulary)
+    found = [ids.tolist() for ids in Encoder(vocabulary).encode(pa.array(texts))]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
