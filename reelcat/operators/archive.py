@@ -19,6 +19,8 @@ CATALOG_FIELDS = ["clip_id", "clip_type", "url", "length", "channel_path", "home
                   "away_team_name", "year", "month", "day"]
 PLAN_COLUMNS = ["url", "clip_id", "video_file", "thumbnail_file", "download", "tag", "thumbnail",
                 "move_video", "move_thumbnail"]
+#: What a plan row carries besides, so that tags need no catalog.
+TITLE_FIELDS = ["clip_date", "home_team_name", "away_team_name"]
 
 
 def league_name(channels: DataFrame) -> str:
@@ -110,7 +112,7 @@ def archive_plan(paths: DataFrame, presence: DataFrame, dry_run: bool = False,
                  same_dirs: bool = False) -> DataFrame:
     """Five pending actions per video file, carrying each stage's effect forward."""
     per_file = (paths.groupBy("video_file")
-                .agg(F.min(F.struct("url", "clip_id", "thumbnail_file", "clip_type", "year")).alias("p"))
+                .agg(F.min(F.struct("url", "clip_id", "thumbnail_file", "clip_type", "year", *TITLE_FIELDS)).alias("p"))
                 .select("video_file", "p.*"))
     video = presence.select(F.col("file_name").alias("video_file"),
                             F.col("in_tmp").alias("vt"), F.col("in_output").alias("vo"))
@@ -136,7 +138,8 @@ def archive_plan(paths: DataFrame, presence: DataFrame, dry_run: bool = False,
         flags = [F.lit(False)] * 5
     names = ["download", "tag", "thumbnail", "move_video", "move_thumbnail"]
     return joined.select("url", "clip_id", "video_file", "thumbnail_file",
-                         *[f.alias(n) for f, n in zip(flags, names)], "clip_type", "year", vo.alias("published"))
+                         *[f.alias(n) for f, n in zip(flags, names)], "clip_type", "year", *TITLE_FIELDS,
+                         vo.alias("published"))
 
 
 def download_worklist(plan: DataFrame) -> DataFrame:
@@ -144,11 +147,10 @@ def download_worklist(plan: DataFrame) -> DataFrame:
         "url", "clip_id", F.concat(F.lit(P.TMP_PREFIX), "video_file").alias("target"))
 
 
-def tag_worklist(plan: DataFrame, tags: DataFrame) -> DataFrame:
+def tag_worklist(plan: DataFrame, show: str) -> DataFrame:
     """Tags to write per video that is, or will be, in temp: the plan's clip's four tags."""
-    todo = plan.where("tag").select("url", "video_file")
-    return (todo.join(tags.select("url", "video_file", "tag", "value"), ["url", "video_file"])
-            .select(F.concat(F.lit(P.TMP_PREFIX), "video_file").alias("file"), "tag", "value"))
+    return media_tags(plan.where("tag"), show).select(
+        F.concat(F.lit(P.TMP_PREFIX), "video_file").alias("file"), "tag", "value")
 
 
 def thumbnail_worklist(plan: DataFrame) -> DataFrame:

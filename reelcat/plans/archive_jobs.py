@@ -49,12 +49,6 @@ def _paths(spark, tables_dir):
     return A.archive_paths(both_catalogs(spark, tables_dir), show), show, inputs
 
 
-def _plan(spark, tables_dir, same_dirs=False, dry_run=False):
-    paths, show, inputs = _paths(spark, tables_dir)
-    presence = A.scan_archive(inputs.t("archive_files", "location", "file_name", "size_bytes"))
-    return A.archive_plan(paths, presence, dry_run=dry_run, same_dirs=same_dirs), paths, show, inputs
-
-
 def archive_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Video and thumbnail file names and paths of each accepted clip."""
     paths, _, _ = _paths(spark, tables_dir)
@@ -70,7 +64,9 @@ def media_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_plan(spark: SparkSession, tables_dir: str, same_dirs=False, dry_run=False) -> DataFrame:
     """Compute the archive plan, write it to a run folder and read it back."""
-    plan, _, _, _ = _plan(spark, tables_dir, same_dirs=same_dirs, dry_run=dry_run)
+    paths, _, inputs = _paths(spark, tables_dir)
+    presence = A.scan_archive(inputs.t("archive_files", "location", "file_name", "size_bytes"))
+    plan = A.archive_plan(paths, presence, dry_run=dry_run, same_dirs=same_dirs)
     return sinks.stored(spark, plan, f"{new_run_dir(spark, 'archive_plan')}/plan")
 
 
@@ -102,19 +98,26 @@ def archive_plan_same_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_plan(spark, tables_dir, same_dirs=True).select(*A.PLAN_COLUMNS)
 
 
+def work_lists(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """All work of a run by kind (download, tag, thumbnail, publish), from one stored plan."""
+    inputs = Inputs(spark, tables_dir)
+    plan = stored_plan(spark, tables_dir)
+    return {
+        "download": A.download_worklist(plan),
+        "tag": A.tag_worklist(plan, A.league_name(inputs.channels())),
+        "thumbnail": A.thumbnail_worklist(plan),
+        "publish": A.publish_worklist(plan, inputs.t("thumbnail_failures", "clip_id")),
+    }
+
+
 def download_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clips to download, with source link and target path."""
     return A.download_worklist(stored_plan(spark, tables_dir))
 
 
 def tag_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tags to write into each video that is, or will be, in temp.
-
-    The plan and the tags come from one catalog, so the pages are parsed once.
-    """
-    plan, paths, show, _ = _plan(spark, tables_dir)
-    plan = sinks.stored(spark, plan, f"{new_run_dir(spark, 'archive_plan')}/plan")
-    return A.tag_worklist(plan, A.media_tags(paths, show))
+    """Tags to write into each video that is, or will be, in temp."""
+    return A.tag_worklist(stored_plan(spark, tables_dir), A.league_name(Inputs(spark, tables_dir).channels()))
 
 
 def thumbnail_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat import profile as P
@@ -27,7 +27,8 @@ from reelcat.operators import clips as K
 from reelcat.operators.lookup import lookup_side
 from reelcat.operators.paging import kept_pages
 from reelcat.operators.validate import Requested, label_rejects
-from reelcat.params import RunParams, catalog_params
+from reelcat.params import CATALOG_PAGES, RunParams, catalog_params
+from reelcat.plans.parsed_pages import parsed_fetches
 from reelcat.sources import pages as S
 from reelcat.sources.tables import Tables
 
@@ -49,17 +50,16 @@ def standard_params(team_name=None, start_date=None, end_date=None) -> dict[str,
 class Inputs:
     """The input tables of a catalog run, read lazily with pruned columns.
 
-    Parsed pages are written once per ``Inputs`` on first use: several steps
-    read them (the page budget alone aggregates them three ways), and without
-    a stored copy each step would parse the HTML again.  The stored rows are
-    small (extracted strings only) and also cut the lineage back to the raw
-    pages, so a lost executor never re-parses them.
+    Pages are parsed once for all jobs (see :mod:`reelcat.plans.parsed_pages`).
+    The fetch that counts of each page is picked and written once per
+    ``Inputs`` on first use, as several steps read it (the page budget alone
+    aggregates it three ways).  A lost executor thus never costs a parse.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
-        self._facts: dict[int | None, DataFrame] = {}
+        self._facts: dict[bool, DataFrame] = {}
         self._detail_dates = None
         self._parsed_dir = None
         self._feed_source = None
@@ -79,28 +79,32 @@ class Inputs:
         """One row per fetched search page (earliest fetch), stored on first use.
 
         ``through`` is the deepest page the caller can use: a crawl with a page
-        budget never follows a page past it, so deeper pages are neither read
-        nor parsed (the ``page_no`` filter reaches the Parquet scan).  Callers
-        still apply their own limit: once the facts of all pages are stored,
-        they serve every ``through``.
+        budget never follows a page past it.  Pages within the usual budget and
+        deeper ones are parsed apart, so usual runs never read nor parse the
+        deeper ones (the ``page_no`` filter reaches the Parquet scan).  Callers
+        still apply their own limit.
         """
-        if through is not None and through <= 0:
-            through = None
-        if None in self._facts:
-            return self._facts[None]
-        if through not in self._facts:
-            pages = self.search_pages()
-            name = "page_facts"
-            if through is not None:
-                pages = pages.where(F.col("page_no") <= through)
-                name = f"page_facts_through_{through}"
-            self._facts[through] = self._store(S.search_page_facts(pages), name)
-        return self._facts[through]
+        deep = through is None or not 0 < through <= CATALOG_PAGES
+        if True in self._facts:
+            return self._facts[True]
+        if deep not in self._facts:
+            page = F.col("page_no")
+            fetches = self._parsed_search_pages(f"through_{CATALOG_PAGES}", page <= CATALOG_PAGES)
+            if deep:
+                fetches = fetches.unionByName(self._parsed_search_pages(
+                    f"beyond_{CATALOG_PAGES}", (page > CATALOG_PAGES) | page.isNull()))
+            self._facts[deep] = self._store(S.first_page_fetches(fetches), "all_page_facts" if deep else "page_facts")
+        return self._facts[deep]
+
+    def _parsed_search_pages(self, part: str, rows: Column) -> DataFrame:
+        return parsed_fetches(self.spark, self.t.path("search_pages"), S.search_page_fetches,
+                              S.SEARCH_FETCH_SCHEMA, part, rows)
 
     def detail_dates(self) -> DataFrame:
         """Date text per clip page (earliest fetch), stored on first use."""
         if self._detail_dates is None:
-            self._detail_dates = self._store(S.extract_detail_dates(self.t("detail_pages")), "detail_dates")
+            self._detail_dates = self._store(S.first_detail_fetches(parsed_fetches(
+                self.spark, self.t.path("detail_pages"), S.detail_fetches, S.DETAIL_FETCH_SCHEMA)), "detail_dates")
         return self._detail_dates
 
     def dates(self) -> DataFrame:

@@ -40,17 +40,18 @@ FROM (SELECT DISTINCT run_type, page_no FROM search_pages)
 
 
 def _all_cards(spark, tables_dir) -> DataFrame:
-    return S.extract_cards(Inputs(spark, tables_dir).search_pages())
+    """Cards of all fetched pages, from the parsed pages that jobs share."""
+    return S.cards_of(Inputs(spark, tables_dir).page_facts()).drop("fetched_at")
 
 
 def extract_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per result card of each fetched search page, with its four raw strings."""
-    return _all_cards(spark, tables_dir)
+    return S.extract_cards(Inputs(spark, tables_dir).search_pages())
 
 
 def extract_detail_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date text shown on each fetched clip page (earliest fetch with a body)."""
-    return Inputs(spark, tables_dir).detail_dates()
+    return S.extract_detail_dates(Inputs(spark, tables_dir).t("detail_pages"))
 
 
 def extract_paging(spark: SparkSession, tables_dir: str) -> DataFrame:

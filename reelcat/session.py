@@ -3,7 +3,8 @@
 Jobs that write tables (the catalog, the feed, stream sinks and their
 checkpoints) put them under the cluster's shared checkpoint folder, read from
 ``spark.checkpoint.dir``.  Each run takes a fresh sub-folder, so nothing a run
-writes can collide with, or remove, anything written before.
+writes can collide with, or remove, anything written before.  Only parsed pages
+are shared between runs.
 """
 
 from __future__ import annotations
@@ -57,7 +58,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="reelcat-checkpoints-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -68,9 +68,14 @@ def _shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` that jobs share under the shared checkpoint folder."""
+    return f"{_shared_root(spark)}/reelcat/{name}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    return f"{_shared_root(spark)}/reelcat/{job}/{uuid.uuid4().hex}"
+    return shared_dir(spark, f"{job}/{uuid.uuid4().hex}")
 
 
 def local_path(path: str) -> str:

@@ -13,17 +13,17 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.functions.expressions import ascii_int
 
 CARD_TYPE = "struct<title:string,href:string,length_text:string,channel_href:string>"
 SEARCH_FETCH_SCHEMA = (
-    "crawl_id string, run_type string, page_no int, fetched_at timestamp, body_hash bigint, "
+    "crawl_id string, run_type string, page_no int, fetched_at timestamp, body_hash bigint, file bigint, "
     f"current_text string, last_text string, cards array<{CARD_TYPE}>"
 )
-DETAIL_FETCH_SCHEMA = "url string, fetched_at timestamp, body_hash bigint, date_text string"
+DETAIL_FETCH_SCHEMA = "url string, fetched_at timestamp, body_hash bigint, file bigint, date_text string"
 
 
 def ship_package(spark) -> None:
@@ -66,10 +66,10 @@ def _parse_search_batches(batches):
             last.append(lst)
         yield pa.RecordBatch.from_arrays(
             [batch.column("crawl_id"), batch.column("run_type"), batch.column("page_no"),
-             batch.column("fetched_at"), batch.column("body_hash"),
+             batch.column("fetched_at"), batch.column("body_hash"), batch.column("file"),
              pa.array(current, pa.string()), pa.array(last, pa.string()),
              pa.array(cards, pa.list_(card_type))],
-            names=["crawl_id", "run_type", "page_no", "fetched_at", "body_hash",
+            names=["crawl_id", "run_type", "page_no", "fetched_at", "body_hash", "file",
                    "current_text", "last_text", "cards"],
         )
 
@@ -83,9 +83,9 @@ def _parse_detail_batches(batches):
         dates = [parse_detail_date(h) if h is not None else None
                  for h in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("url"), batch.column("fetched_at"), batch.column("body_hash"),
+            [batch.column("url"), batch.column("fetched_at"), batch.column("body_hash"), batch.column("file"),
              pa.array(dates, pa.string())],
-            names=["url", "fetched_at", "body_hash", "date_text"],
+            names=["url", "fetched_at", "body_hash", "file", "date_text"],
         )
 
 
@@ -110,23 +110,31 @@ def spread_for_python(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
-def search_page_fetches(search_pages: DataFrame) -> DataFrame:
-    """One row per fetch with a body: pager texts and the cards in page order."""
+def _file_or_none(file: Column | None) -> Column:
+    return (F.lit(None).cast("bigint") if file is None else file).alias("file")
+
+
+def search_page_fetches(search_pages: DataFrame, file: Column | None = None) -> DataFrame:
+    """One row per fetch with a body: pager texts, the cards in page order, and ``file`` as given."""
     ship_package(search_pages.sparkSession)
     bodies = (search_pages.where(F.col("html").isNotNull())
               .select("crawl_id", "run_type", "page_no", "fetched_at",
-                      F.xxhash64("html").alias("body_hash"), "html"))
+                      F.xxhash64("html").alias("body_hash"), _file_or_none(file), "html"))
     spread = spread_for_python(bodies, "crawl_id", "page_no", "fetched_at")
     return spread.mapInArrow(_parse_search_batches, SEARCH_FETCH_SCHEMA)
 
 
 def search_page_facts(search_pages: DataFrame) -> DataFrame:
+    """Parse ``search_pages``; one row per page, as :func:`first_page_fetches` gives."""
+    return first_page_fetches(search_page_fetches(search_pages))
+
+
+def first_page_fetches(fetches: DataFrame) -> DataFrame:
     """One row per ``(crawl_id, page_no)``: the earliest fetch with a body.
 
     Columns: crawl_id, run_type, page_no, fetched_at, current_page, last_page,
     cards (array of the four raw card strings, in document order).
     """
-    fetches = search_page_fetches(search_pages)
     first = (fetches.groupBy("crawl_id", "page_no")
              .agg(F.min_by(F.struct("run_type", "fetched_at", "current_text", "last_text", "cards"),
                            F.struct("fetched_at", "body_hash")).alias("f")))
@@ -159,16 +167,22 @@ def extract_paging(search_pages: DataFrame) -> DataFrame:
         "crawl_id", "run_type", "page_no", "current_page", "last_page")
 
 
-def detail_fetches(detail_pages: DataFrame) -> DataFrame:
+def detail_fetches(detail_pages: DataFrame, file: Column | None = None) -> DataFrame:
+    """One row per fetched clip page with a body: its date text, and ``file`` as given."""
     ship_package(detail_pages.sparkSession)
     bodies = (detail_pages.where(F.col("html").isNotNull())
-              .select("url", "fetched_at", F.xxhash64("html").alias("body_hash"), "html"))
+              .select("url", "fetched_at", F.xxhash64("html").alias("body_hash"), _file_or_none(file), "html"))
     return spread_for_python(bodies, "url", "fetched_at").mapInArrow(_parse_detail_batches, DETAIL_FETCH_SCHEMA)
 
 
 def extract_detail_dates(detail_pages: DataFrame) -> DataFrame:
+    """Parse ``detail_pages``; one row per clip page, as :func:`first_detail_fetches` gives."""
+    return first_detail_fetches(detail_fetches(detail_pages))
+
+
+def first_detail_fetches(fetches: DataFrame) -> DataFrame:
     """The date text of each clip page, from its earliest fetch with a body."""
-    first = (detail_fetches(detail_pages).groupBy("url")
+    first = (fetches.groupBy("url")
              .agg(F.min_by(F.struct("fetched_at", "date_text"),
                            F.struct("fetched_at", "body_hash")).alias("f")))
     return first.select("url", F.col("f.fetched_at").alias("fetched_at"),
