@@ -46,6 +46,8 @@ BOILERPLATE_NAMES = {
     "newsletter", "notice", "pager", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 BOILERPLATE = -9.0
+#: Names of what readers wrote, which may be longer than the article.
+READERS = re.compile(r"(?<![a-z])(?:comments?|disqus|replies)(?![a-z])", re.IGNORECASE)
 #: What it costs to part two neighbouring blocks, and two blocks of one element.
 NEXT_TO, SAME_ELEMENT = 0.8, 0.6
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -59,19 +61,33 @@ class Block:
     element: int
 
 
+@dataclass
+class _Element:
+    tag: str
+    attributes: str
+    around: int
+    silent: bool
+    prose: int = 0
+
+
 @dataclass
 class _Open:
     tag: str
-    evidence: float
+    place: int
     number: int
     silent: bool
 
 
-def _element_evidence(tag: str, attributes: str, inside: float) -> float:
-    """Evidence that an element adds for all text in it; ``inside`` is that of the elements around it."""
+def _element_evidence(tag: str, attributes: str, inside: float, wraps: bool) -> float:
+    """Evidence that an element adds for all text in it; ``inside`` is that of the elements around it.
+
+    An element that ``wraps`` the page's content may be a form, or have a name
+    that tells of the boilerplate beside the content, such as has-sidebar.
+    """
     if tag in CONTENT_TAGS:
         return CONTENT_TAGS[tag]
-    if tag in BOILERPLATE_TAGS and not (tag == "header" and inside > 0):  # an article's own header holds its title
+    # An article's own header holds its title.
+    if tag in BOILERPLATE_TAGS and not (tag == "header" and inside > 0 or tag == "form" and wraps):
         return BOILERPLATE
     if not attributes or tag in ("html", "body"):
         return 0.0
@@ -80,30 +96,53 @@ def _element_evidence(tag: str, attributes: str, inside: float) -> float:
         name, value = name.lower(), "".join(values)
         if name in ("class", "id"):
             words = {w.lower() for w in _NAME.findall(value)}
-            if words & BOILERPLATE_NAMES and not (inside > 0 and words & {"header"}):
+            if words & BOILERPLATE_NAMES and not (wraps or inside > 0 and words & {"header"}):
                 return BOILERPLATE
             if words & CONTENT_NAMES:
                 found = 1.5
-        elif (name == "role" and value.lower() in BOILERPLATE_ROLES or name == "hidden"
+        elif (name == "role" and value.lower() in BOILERPLATE_ROLES and not (wraps and value.lower() == "form") or name == "hidden"
               or name == "aria-hidden" and value.lower() == "true"
               or name == "style" and re.search(r"display\s*:\s*none", value, re.IGNORECASE)):
             return BOILERPLATE
     return found
 
 
+def _wrappers(elements: list[_Element]) -> set[int]:
+    """The elements that hold the page's longest article or most of its prose.
+
+    What readers wrote counts only if it holds the first article too.
+    """
+    readers = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        readers[i] = readers[e.around] or e.tag not in ("html", "body") and bool(READERS.search(e.attributes))
+    total = elements[0].prose - sum(e.prose for i, e in enumerate(elements) if readers[i] and not readers[e.around])
+    articles = [i for i, e in enumerate(elements) if e.tag in CONTENT_TAGS and e.prose and not e.silent]
+    longest = max((i for i in articles if not readers[i] or i == articles[0]), key=lambda i: elements[i].prose, default=0)
+    found = {i for i, e in enumerate(elements) if 2 * e.prose > total and not readers[i]}
+    if 4 * elements[longest].prose >= total:  # else it is a teaser beside a text without such an element
+        while longest:
+            found.add(longest)
+            longest = elements[longest].around
+    return found
+
+
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with white space runs as one space."""
     blocks: list[Block] = []
-    stack = [_Open("", 0.0, 0, False)]
+    stack = [_Open("", 0, 0, False)]
+    elements = [_Element("", "", 0, False)]
+    places: list[int] = []
     parts: list[str] = []
-    linked, links, elements, at = 0, 0, 0, 0
+    linked, links, at = 0, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                blocks.append(Block(text, linked, stack[-1].evidence, stack[-1].number))
+                blocks.append(Block(text, linked, 0.0, stack[-1].number))
+                places.append(stack[-1].place)
+                elements[stack[-1].place].prose += max(0, len(text) - linked)
             parts.clear()
         linked = 0
 
@@ -154,10 +193,10 @@ def read_blocks(html: str) -> list[Block]:
         end_block()
         if tag in VOID or found[3].endswith("/") and tag in SILENT:
             continue
-        elements += 1
-        around = stack[-1]
-        stack.append(_Open(tag, around.evidence + _element_evidence(tag, found[3], around.evidence),
-                           around.number if tag == "p" else elements, around.silent or tag in SILENT))
+        around, place = stack[-1], len(elements)
+        silent = around.silent or tag in SILENT
+        elements.append(_Element(tag, found[3], around.place, silent))
+        stack.append(_Open(tag, place, around.number if tag == "p" else place, silent))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
@@ -166,6 +205,14 @@ def read_blocks(html: str) -> list[Block]:
     cut_off = re.search(r"<[/a-zA-Z!][^<]*\Z", rest)  # a page that ends within a tag
     add(rest[:cut_off.start()] if cut_off else rest)
     end_block()
+    for e in reversed(elements[1:]):
+        elements[e.around].prose += e.prose
+    wrappers, evidence = _wrappers(elements), [0.0]
+    for i, e in enumerate(elements[1:], 1):
+        inside = evidence[e.around]
+        evidence.append(inside + _element_evidence(e.tag, e.attributes, inside, i in wrappers))
+    for block, place in zip(blocks, places):
+        block.evidence = evidence[place]
     return blocks
 
 

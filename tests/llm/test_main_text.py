@@ -39,3 +39,17 @@ def test_odd_pages(spark):
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.n_chars for r in got] == [0, 0, 0, 17 * 20_000 - 1, len(main_text(PAGE)), 0]
     assert all(len(r.text) == r.n_chars for r in got)
+
+
+def test_wrappers_of_the_content_do_not_hide_it():
+    whole = main_text(PAGE)
+    head, rest = PAGE.split("<article>")
+    article, tail = rest.split("</article>")
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ("<form method=post>", "</form>"), ('<div id="with-comments">', "</div>")):
+        assert main_text(f"{head}{start}<article>{article}</article>{end}{tail}") == whole, start
+    body = "".join(f"<p>This is paragraph number {i} of a story that has some length to it.</p>" for i in range(4))
+    comments = "<div id=comments>" + "<p>I liked this story very much, thank you for it.</p>" * 20 + "</div>"
+    page = f"<form><div class='nav'><a href=/>Home</a></div><div class='no-ads'>{body}</div>{comments}<div id=footer>Imprint</div></form>"
+    assert main_text(page).count("\n") == 3 and "liked" not in main_text(page)
+    teasers = "<div class=related><article><p>Another story that you may want to read.</p></article></div>"
+    assert main_text(f"<div>{body}</div>{teasers}").count("\n") == 3
