@@ -4,8 +4,8 @@ Known forms (assignments to password-like names, access key ids, long
 hexadecimal strings) are found by patterns.  Other long strings are scanned
 with a sliding window: the Shannon entropy of the characters in it, measured
 per character class and updated as one character enters and one leaves, marks
-strings too random to be written by a person.  An allow-list suppresses random
-looking strings that are known to be harmless; it never hides a known form.
+strings too random to be written by a person.  Known forms and harmless strings
+are cut out of a longer string, and the rest of it is scanned.
 """
 
 from __future__ import annotations
@@ -32,10 +32,11 @@ WINDOW = 20
 CLASSES = ((frozenset("0123456789"), 3.2), (frozenset("0123456789abcdefABCDEF"), 3.4),
            (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.7),
            (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 3.8))
-#: Harmless strings: words joined by signs or capitals, UUIDs, paths of words, and documentation examples.
-ALLOWED = re.compile(r"[A-Za-z+/_=-]+|[0-9+/_=-]+"
-                     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:[A-Za-z]+|[0-9]+)(?:[+/_=-](?:[A-Za-z]+|[0-9]+))+"
-                     r"|.*EXAMPLE.*")
+#: Harmless strings: UUIDs, and the secret key that cloud documentation gives as an example.
+HARMLESS = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+                      r"|wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY)(?![0-9A-Za-z])")
+PART = re.compile(r"[A-Za-z0-9]+")
+_CASED = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _WEIGHT = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
@@ -75,13 +76,27 @@ def known_forms(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
+def is_plain(part: str) -> bool:
+    """Whether a part between signs is a number, or reads as words: few changes of case, and no word as long as a key."""
+    if part.isdigit() or "EXAMPLE" in part:
+        return True
+    words = _CASED.findall(part)
+    return part.isalpha() and len(part) >= 4 * len(words) and max(map(len, words)) < WINDOW or len(part) < 3
+
+
 def random_strings(text: str, known: list[tuple]) -> list[tuple[int, int, int, str]]:
-    """Random strings outside the ``known`` credentials and the allow-list."""
+    """Random strings outside the ``known`` credentials and the harmless strings."""
     found = []
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, _, b, _ in known):
-            continue
-        found += [(m.start() + a, 3, m.start() + b, "entropy") for a, b in random_windows(m[0])]
+        cuts = [(a, b) for a, _, b, _ in known if a < m.end() and m.start() < b]
+        cuts += [h.span() for h in HARMLESS.finditer(text, m.start(), m.end())]
+        start = m.start()
+        for a, b in [*sorted(cuts), (m.end(), m.end())]:
+            rest = text[start:a]
+            odd = [p.span() for p in PART.finditer(rest) if not is_plain(p[0])] if len(rest) >= WINDOW else []
+            found += [(start + x, 3, start + y, "entropy") for x, y in (random_windows(rest) if odd else [])
+                      if any(p < y and x < q for p, q in odd)]
+            start = max(start, b)
     return found
 
 
