@@ -29,12 +29,12 @@ from reelcat.llm.common import read_table, stored
 from reelcat.llm.packing import parts_by_bytes
 
 #: Texts are encoded in parts of about this many bytes; a chunk ends after this many bytes or documents.
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 20
 CHUNK_BYTES = 16 << 20
 CHUNK_DOCS = 1 << 16
-#: Stretches of text, and their links, that a task remembers, so that its memory is bounded; the longest of them.
+#: Stretches of text, and their tokens, that a task remembers, so that its memory is bounded; the longest of them.
 REMEMBERED = 400_000
-REMEMBERED_LINKS = 4_000_000
+REMEMBERED_TOKENS = 4_000_000
 LONGEST_REMEMBERED = 100
 
 #: No token of either tokenizer reaches over a space that follows a character other than white space.
@@ -56,67 +56,76 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Aligner:
-    """Tokens and links of texts, reusing those of stretches of text seen before."""
+def _take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The values from each start on, as many as its length, one range after the other."""
+    ends = np.cumsum(lengths)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+
+
+class Vocabulary:
+    """The bytes that each token id stands for, and the ids of stretches of text."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids, self.sizes = array("i"), array("q")
+
+    def learn(self, ids: list[int]) -> None:
+        """The ids of the next stretch."""
+        self.ids.extend(ids)
+        self.sizes.append(len(ids))
+
+    def tokens(self, stretches: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all stretches in turn, and the document of each."""
+        sizes = np.frombuffer(self.sizes, np.int64)
+        held = sizes[stretches]
+        ids = _take_ranges(np.frombuffer(self.ids, np.int32), (np.cumsum(sizes) - sizes)[stretches], held)
+        return ids, np.repeat(docs, held)
+
+    def spells(self, ids: np.ndarray) -> np.ndarray:
+        return _take_ranges(self.bytes, self.starts[ids], self.lengths[ids])
+
+
+class Encoder:
+    """Both tokenizers, reusing the ids of stretches of text seen before."""
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_vocabulary)
-        self.a.encode_special_tokens = True
-        alphabet = _byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
-                        for token, i in self.a.get_vocab(with_added_tokens=True).items()}
-        self.b = SentencePieceProcessor(model_file=piece_vocabulary)
-        self.b_bytes = []
-        for i in range(self.b.vocab_size()):
-            piece = self.b.id_to_piece(i)
-            byte = PIECE_BYTE.fullmatch(piece)
-            self.b_bytes.append(bytes([int(byte[1], 16)]) if byte else piece.replace(PIECE_SPACE, " ").encode())
-        self.forget()
-
-    def forget(self) -> None:
+        self.byte_tokenizer = Tokenizer.from_file(byte_vocabulary)
+        self.byte_tokenizer.encode_special_tokens = True
+        self.piece_tokenizer = SentencePieceProcessor(model_file=piece_vocabulary)
+        letters = _byte_alphabet()
+        entries = [self.byte_tokenizer.id_to_token(i) for i in range(self.byte_tokenizer.get_vocab_size())]
+        self.a = Vocabulary([bytes(letters[c] for c in entry) for entry in entries])
+        pieces = [self.piece_tokenizer.id_to_piece(i) for i in range(self.piece_tokenizer.vocab_size())]
+        self.b = Vocabulary([bytes([int(byte[1], 16)]) if (byte := PIECE_BYTE.fullmatch(piece))
+                             else piece.replace(PIECE_SPACE, " ").encode() for piece in pieces])
         self.known: dict[str, int] = {}
-        self.groups: list[bytes | None] = []  # None where the tokens do not spell the text
-        self.sizes = array("q")  # tokens of a, of b, links; for each stretch
-        self.links = array("q")  # a's id << 32 | b's id
-
-    def _align(self, stretch: str, a: list[int], b: list[int]) -> None:
-        """Cut both token lists where tokens of both end at the same byte."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        whole = stretch.encode()
-        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-            self.groups.append(None)
-            self.sizes.extend((0, 0, 0))
-            return
-        groups, links = [], len(self.links)
-        a_end = b_end = a_from = b_from = 0
-        j = -1
-        for i, part in enumerate(a_parts):
-            a_end += len(part)
-            while b_end < a_end:
-                j += 1
-                b_end += len(b_parts[j])
-            if a_end == b_end:
-                groups.append(",".join(map(str, a[a_from:i + 1])) + "|" + ",".join(map(str, b[b_from:j + 1])))
-                self.links.append(a[i] << 32 | b[j])
-                a_from, b_from = i + 1, j + 1
-        self.groups.append(";".join(groups).encode())
-        self.sizes.extend((len(a), len(b), len(self.links) - links))
+        # How an id is written in a list of groups: before a comma, and at the end of a group.
+        written = [f"{i}{end}".encode() for n, last in ((len(entries), "|"), (len(pieces), ";")) for i in range(n) for end in (",", last)]
+        self.written = np.array(written, dtype=object)
 
     def stretches(self, texts: list[str]) -> list[list[int]]:
-        """The numbers of the stretches of each text, which has a space put before it."""
-        if len(self.groups) > REMEMBERED or len(self.links) > REMEMBERED_LINKS:
-            self.forget()
-        split = [STRETCH.findall(" " + text) for text in texts]
+        """The numbers of the stretches of each text."""
+        if len(self.a.sizes) > REMEMBERED or len(self.a.ids) > REMEMBERED_TOKENS:
+            self.known = {}
+            self.a.forget()
+            self.b.forget()
+        split = [STRETCH.findall(text) for text in texts]
         new = list({s for some in split for s in some if s not in self.known})
         if new:
-            b = self.b.encode([s[1:] for s in new], num_threads=1)  # its tokenizer puts the space before
-            for stretch, coded, ids in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False), b):
-                self.known[stretch] = len(self.groups)
-                self._align(stretch, coded.ids, ids)
+            self.known.update(zip(new, range(len(self.a.sizes), len(self.a.sizes) + len(new))))
+            for coded in self.byte_tokenizer.encode_batch_fast(new, add_special_tokens=False):
+                self.a.learn(coded.ids)
+            for ids in self.piece_tokenizer.encode([s[1:] for s in new], num_threads=1):  # it puts the space before
+                self.b.learn(ids)
         numbers = [list(map(self.known.__getitem__, some)) for some in split]
         for stretch in new:
             if len(stretch) > LONGEST_REMEMBERED:
@@ -124,10 +133,44 @@ class Aligner:
         return numbers
 
 
-def _take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The values from each start on, as many as its length, one range after the other."""
-    ends = np.cumsum(lengths)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+def align(encoder: Encoder, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Each link's pair (a's id << 32 | b's id) and text; per text its tokens of a, of b and links; digests of the groups."""
+    spaced = [" " + text if text else "" for text in texts]
+    numbers = encoder.stretches(spaced)
+    docs = np.repeat(np.arange(len(texts)), np.fromiter(map(len, numbers), np.int64, len(texts)))
+    stretches = np.fromiter((n for some in numbers for n in some), np.int64, len(docs))
+    (a, a_doc), (b, b_doc) = encoder.a.tokens(stretches, docs), encoder.b.tokens(stretches, docs)
+
+    coded = [text.encode() for text in spaced]
+    sizes = np.fromiter(map(len, coded), np.int64, len(texts))
+    # Texts that the tokens do not spell have no tokens: first those of another length, then those of other bytes.
+    spelt = [np.bincount(doc, v.lengths[ids], len(texts)) == sizes for v, ids, doc in ((encoder.a, a, a_doc), (encoder.b, b, b_doc))]
+    right = spelt[0] & spelt[1]
+    whole = np.frombuffer(b"".join([c for c, r in zip(coded, right) if r]), np.uint8)
+    owner = np.repeat(np.flatnonzero(right), sizes[right])
+    for vocabulary, ids, doc in ((encoder.a, a, a_doc), (encoder.b, b, b_doc)):
+        wrong = owner[vocabulary.spells(ids[np.isin(doc, np.flatnonzero(right))] if not right.all() else ids) != whole]
+        spelt.append(~np.isin(np.arange(len(texts)), wrong))
+    right &= spelt[2] & spelt[3]
+    a, a_doc, b, b_doc = a[right[a_doc]], a_doc[right[a_doc]], b[right[b_doc]], b_doc[right[b_doc]]
+
+    # Both now spell the same bytes, so their tokens' ends can be compared over all texts at once.
+    a_ends, b_ends = np.cumsum(encoder.a.lengths[a]), np.cumsum(encoder.b.lengths[b])
+    after = np.searchsorted(b_ends, a_ends)
+    a_last = b_ends[after] == a_ends if len(a) else np.zeros(0, bool)
+    a_link, b_link = np.flatnonzero(a_last), after[a_last]
+    b_last = np.zeros(len(b), bool)
+    b_last[b_link] = True
+
+    # Each group is written as its tokens of a, then those of b.
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.concatenate(([0], b_link + 1))[np.cumsum(a_last) - a_last]] = 2 * a.astype(np.int64) + a_last
+    order[np.arange(len(b)) + (a_link + 1)[np.cumsum(b_last) - b_last]] = 2 * (len(encoder.a.lengths) + b.astype(np.int64)) + b_last
+    written = encoder.written[order]
+    totals = np.stack([np.bincount(doc, minlength=len(texts)) for doc in (a_doc, b_doc, a_doc[a_link])], axis=1)
+    ends = np.cumsum(totals[:, 0] + totals[:, 1]).tolist()
+    digests = [hashlib.sha256(b"".join(written[i:j].tolist())[:-1]).hexdigest() if j > i else "" for i, j in zip([0, *ends], ends)]
+    return a[a_link].astype(np.int64) << 32 | b[b_link], a_doc[a_link], totals, digests
 
 
 class Chunk:
@@ -191,40 +234,25 @@ ENCODED = pa.schema([
 
 
 def _encode(byte_vocabulary: str, piece_vocabulary: str):
-    def encode_part(aligner: Aligner, chunk: Chunk, ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
-        numbers = aligner.stretches([text or "" for text in texts])
-        groups = aligner.groups
-        for text, some in enumerate(numbers):
-            if not texts[text] or any(groups[n] is None for n in some):
-                some.clear()
-        digests = [hashlib.sha256(b";".join([groups[n] for n in some])).hexdigest() if some else "" for some in numbers]
-        lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
-        number = np.fromiter((n for some in numbers for n in some), np.int64, int(lengths.sum()))
-        sizes = np.frombuffer(aligner.sizes, np.int64).reshape(-1, 3)
-        starts = np.cumsum(sizes[:, 2]) - sizes[:, 2]
-        place = np.repeat(np.arange(chunk.docs, chunk.docs + len(texts)), lengths)
-        pairs = _take_ranges(np.frombuffer(aligner.links, np.int64), starts[number], sizes[number, 2])
-        chunk.add(pairs, np.repeat(place, sizes[number, 2]))
-        edges = np.concatenate(([0], np.cumsum(lengths)))
-        sums = np.concatenate((np.zeros((1, 3), np.int64), np.cumsum(sizes[number], axis=0)))
-        totals = sums[edges[1:]] - sums[edges[:-1]]
-        rows = pa.record_batch({
-            "place": pa.array(np.arange(chunk.docs, chunk.docs + len(texts), dtype=np.int32)), "doc_id": ids,
-            "n_a": pa.array(totals[:, 0]), "n_b": pa.array(totals[:, 1]), "n_links": pa.array(totals[:, 2]),
-            "groups_sha256": pa.array(digests, pa.string())})
+    def encode_part(encoder: Encoder, chunk: Chunk, ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        pairs, owner, totals, digests = align(encoder, texts.to_pylist())
+        places = np.arange(chunk.docs, chunk.docs + len(texts), dtype=np.int32)
+        chunk.add(pairs, places[owner])
         chunk.docs += len(texts)
-        return rows
+        chunk.bytes += texts.nbytes
+        return pa.record_batch({
+            "place": pa.array(places), "doc_id": ids, "n_a": pa.array(totals[:, 0]), "n_b": pa.array(totals[:, 1]),
+            "n_links": pa.array(totals[:, 2]), "groups_sha256": pa.array(digests, pa.string())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_vocabulary, piece_vocabulary)
+        encoder = Encoder(byte_vocabulary, piece_vocabulary)
         first = TaskContext.get().partitionId() << 32  # tasks number their chunks apart
         chunk = Chunk(first)
         for batch in batches:
             for a, b in parts_by_bytes(batch.column(1), PART_BYTES):
                 for a in range(a, b, CHUNK_DOCS // 2):
                     ids, texts = (batch.column(i)[a:min(b, a + CHUNK_DOCS // 2)] for i in (0, 1))
-                    yield _fill(encode_part(aligner, chunk, ids, texts.to_pylist()), chunk.number, ENCODED)
-                    chunk.bytes += texts.nbytes
+                    yield _fill(encode_part(encoder, chunk, ids, texts), chunk.number, ENCODED)
                     if chunk.bytes >= CHUNK_BYTES or chunk.docs > CHUNK_DOCS // 2:
                         yield from (_fill(rows, chunk.number, ENCODED) for rows in chunk.postings())
                         chunk = Chunk(chunk.number + 1)

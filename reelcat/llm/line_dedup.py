@@ -39,18 +39,26 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
 def line_key(line: Column) -> Column:
     """What lines must share to be the same: the text without outer white space, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
+    text = _trimmed(line)
+    # For text of ASCII alone, lower() does the same and is faster.
+    return (F.when(F.octet_length(text) == F.length(text), F.lower(text))
+            .otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)))
 
 
 def keyed_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     """The lines long enough to count: doc_id, the names of text and key, and the line's place from 0."""
     text = text_or_empty()
     lines = docs.select("doc_id", *_name(text, TEXT_NAME), _lines(text).alias("lines"))
-    keys = lines.select("doc_id", *TEXT_NAME, F.posexplode("lines").alias("place", "line")).select(
-        "doc_id", *TEXT_NAME, "place", line_key(F.col("line")).alias("key"))
-    return keys.filter(F.length("key") >= least_chars).select("doc_id", *TEXT_NAME, "place", *_name(F.col("key"), KEY))
+    long_enough = (lines.select("doc_id", *TEXT_NAME, F.posexplode("lines").alias("place", "line"))
+                   .filter(F.length(_trimmed(F.col("line"))) >= least_chars))  # a key is as long as its trimmed line
+    keys = long_enough.select("doc_id", *TEXT_NAME, "place", line_key(F.col("line")).alias("key"))
+    return keys.select("doc_id", *TEXT_NAME, "place", *_name(F.col("key"), KEY))
 
 
 class LineIndex:
