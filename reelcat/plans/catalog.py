@@ -107,6 +107,11 @@ class Inputs:
                 self.spark, self.t.path("detail_pages"), S.detail_fetches, S.DETAIL_FETCH_SCHEMA)), "detail_dates")
         return self._detail_dates
 
+    def use_dates(self, detail_dates: DataFrame) -> "Inputs":
+        """Take the clip pages' date texts from ``detail_dates`` rather than from the table of clip pages."""
+        self._detail_dates = detail_dates
+        return self
+
     def dates(self) -> DataFrame:
         return K.parse_dates(self.detail_dates())
 

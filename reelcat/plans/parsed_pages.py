@@ -20,16 +20,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcat.operators.lookup import lookup_side
 from reelcat.plans import sinks
 from reelcat.session import shared_dir
 from reelcat.sources import html_fields
 
-PATH = "_metadata.file_path"
+CHANGED = "_metadata.file_modification_time"
 
 
 def file_version() -> Column:
     """Names an input file as it is now."""
-    return F.xxhash64(PATH, "_metadata.file_modification_time", "_metadata.file_size")
+    return F.xxhash64("_metadata.file_path", CHANGED, "_metadata.file_size")
 
 
 def parsed_fetches(spark: SparkSession, table: str, parse: Callable[[DataFrame, Column], DataFrame], schema: str,
@@ -46,13 +47,15 @@ def parsed_fetches(spark: SparkSession, table: str, parse: Callable[[DataFrame,
     for name, columns in (("rows", schema), ("files", "file long")):
         spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{store}/{name}/update=none")
     pages = spark.read.parquet(table)
-    files = pages.select(F.col(PATH).alias("path"), file_version().alias("file")).distinct()
+    files = pages.select(file_version().alias("file"), F.col(CHANGED).alias("changed")).distinct()
     listed = spark.read.schema("file long").parquet(f"{store}/files").select("file")
-    # One short row per file that arrived since the last update.
-    new = files.join(listed, "file", "left_anti").collect()
-    if new:
-        fresh = pages.where(F.col(PATH).isin([f.path for f in new]))
-        update = f"update={uuid.uuid4().hex}"
-        sinks.write_table(parse(fresh if rows is None else fresh.where(rows), file_version()), f"{store}/rows/{update}")
-        spark.createDataFrame([(f.file,) for f in new], "file long").coalesce(1).write.parquet(f"{store}/files/{update}")
+    update = f"update={uuid.uuid4().hex}"
+    new = sinks.stored(spark, files.join(listed, "file", "left_anti"), f"{store}/new_files/{update}")
+    oldest = new.agg(F.min("changed")).first()[0]
+    if oldest is not None:
+        # The time reaches the scan, which skips files last changed before it; the join leaves out listed files among the rest.
+        fresh = (pages.where(F.col(CHANGED) >= F.lit(oldest)).withColumn("file", file_version())
+                 .join(lookup_side(new.select("file")), "file", "left_semi"))
+        sinks.write_table(parse(fresh if rows is None else fresh.where(rows), F.col("file")), f"{store}/rows/{update}")
+        sinks.write_table(new.select("file"), f"{store}/files/{update}")
     return spark.read.schema(schema).parquet(f"{store}/rows").drop("update").join(files, "file", "left_semi")

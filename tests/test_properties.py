@@ -132,10 +132,10 @@ def test_second_plan_after_carrying_out_the_first_is_empty(spark, sf001):
             files[("output", thumb)] = files.pop(("tmp", thumb))
     listing = spark.createDataFrame([(loc, name, size) for (loc, name), size in files.items()],
                                     "location string, file_name string, size_bytes bigint")
-    paths = spark.createDataFrame([(p["url"], p["clip_id"], p["video_file"], p["thumbnail_file"], "x", 2020)
+    paths = spark.createDataFrame([(p["url"], p["clip_id"], p["video_file"], p["thumbnail_file"], "x", 2020, None, "Home", "Away")
                                    for p in plan],
                                   "url string, clip_id string, video_file string, thumbnail_file string, "
-                                  "clip_type string, year int")
+                                  "clip_type string, year int, clip_date date, home_team_name string, away_team_name string")
     again = A.archive_plan(paths, A.scan_archive(listing)).collect()
     assert len(again) == len(plan)
     for r in again:

@@ -131,10 +131,7 @@ def test_unknown_aliases_and_unlisted_channels(spark, tables, world):
     per = defaultdict(lambda: [0, set()])
     for c in cards:
         t = c["title"]
-        m = brute.FULL_RE.fullmatch(t) if t is not None else None
-        if not m:
-            continue
-        for alias in {m.group("away"), m.group("home")}:
+        for alias in set(brute.full_game_teams(t) or () if t is not None else ()):
             if alias not in world["aliases"]:
                 per[alias][0] += 1
                 per[alias][1].add(c["crawl_id"])
