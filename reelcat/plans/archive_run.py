@@ -15,6 +15,7 @@ from reelcat.params import RunParams, resolve_params
 from reelcat.plans import sinks
 from reelcat.plans.catalog import CATALOG_COLUMNS, Inputs, crawl_stages
 from reelcat.session import new_run_dir
+from reelcat.sources.archive_listing import folder_exists, list_archive
 
 ACTIONS = ["download", "tag", "thumbnail", "move_video", "move_thumbnail"]
 
@@ -33,6 +34,28 @@ def run_catalog(inputs: Inputs, params: RunParams, out_dir: str, feed_path: str)
     return rows
 
 
+def check_folders(params: RunParams) -> None:
+    """Refuse a run that would change files if one of its folders is missing."""
+    folders = {"tmp_dir_path": params.tmp_dir, "output_dir_path": params.output_dir}
+    if params.dry_run or not any(folders.values()):
+        return
+    for name, folder in folders.items():
+        if folder is None or not folder_exists(folder):
+            raise ValueError(f"a run that changes files needs an existing folder as {name}, but got {folder!r}")
+
+
+def present_files(inputs: Inputs, params: RunParams) -> DataFrame:
+    """What the archive holds: the run's own folders as they are now, or the inventory table if it names none.
+
+    A dry run has no actions, so it looks at neither.
+    """
+    if params.dry_run:
+        return inputs.spark.createDataFrame([], "file_name string, in_tmp boolean, in_output boolean")
+    if params.tmp_dir is None:
+        return A.scan_archive(inputs.t("archive_files", "location", "file_name", "size_bytes"))
+    return A.scan_archive(list_archive(inputs.spark, params.tmp_dir, params.output_dir))
+
+
 def archive_games(spark: SparkSession, tables_dir: str, full_game: dict[str, str], condensed_game: dict[str, str],
                   full_game_feed: str, condensed_game_feed: str) -> DataFrame:
     """Run both catalogs and return each accepted clip's file names and pending actions.
@@ -41,11 +64,15 @@ def archive_games(spark: SparkSession, tables_dir: str, full_game: dict[str, str
     of :func:`reelcat.params.resolve_params`; a bad one raises ``ValueError``
     before any page is read.  The feeds are written to the two paths given,
     which must not exist yet.  A dry run writes its feed but has no actions.
+    A run given ``tmp_dir_path`` and ``output_dir_path`` is planned against those
+    folders, and moves nothing if both are the same.
     """
     inputs = Inputs(spark, tables_dir)
     teams = [row.team_name for row in inputs.aliases().select("team_name").distinct().collect()]
     full = resolve_params(P.FULL_GAME, known_teams=teams, **full_game)
     condensed = resolve_params(P.CONDENSED_GAME, known_teams=teams, **condensed_game)
+    check_folders(full)
+    check_folders(condensed)
 
     out = new_run_dir(spark, "archive_run")
     full_clips = run_catalog(inputs, full, out, full_game_feed)
@@ -53,9 +80,8 @@ def archive_games(spark: SparkSession, tables_dir: str, full_game: dict[str, str
     condensed_clips = run_catalog(inputs, condensed, out, condensed_game_feed)
 
     show = A.league_name(inputs.channels())
-    presence = A.scan_archive(inputs.t("archive_files", "location", "file_name", "size_bytes"))
     full_plan, condensed_plan = (
-        A.archive_plan(A.archive_paths(clips, show), presence, dry_run=params.dry_run)
+        A.archive_plan(A.archive_paths(clips, show), present_files(inputs, params), params.dry_run, params.same_dirs)
         for clips, params in ((full_clips, full), (condensed_clips, condensed)))
     plan = full_plan.unionByName(condensed_plan).select("clip_type", "url", "video_file", "thumbnail_file",
                                                         *[F.col(a) for a in ACTIONS])

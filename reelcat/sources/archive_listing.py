@@ -1,38 +1,73 @@
 """The media archive listing, read from the temp and output folders themselves.
 
 Jobs take the archive as a table ``archive_files(location, file_name,
-size_bytes, modified_at)``.  Where no inventory table is kept, this builds it
-from the folders with Spark's ``binaryFile`` source: only the path, length and
-modification time are selected, so file contents are never read, and the
-listing itself is spread over the cluster like any other file scan.
-
-Spark's file listing skips names starting with ``_`` or ``.``, and
-``binaryFile`` leaves out empty files; both count as missing in the archive
-plan, where an empty file is planned again anyway.
+size_bytes, modified_at)``.  Where no inventory table is kept, the data source
+here builds it from the folders.  Each folder is listed by a task of its own,
+so the driver never holds the names, and only names, sizes and times are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from reelcat.sources.pages import ship_package
 
 LOCATIONS = ("tmp", "output")
+#: Files handed over at a time.
+BATCH = 10_000
+LISTING = pa.schema([("location", pa.string()), ("file_name", pa.string()), ("size_bytes", pa.int64()),
+                     ("modified_at", pa.timestamp("us", tz="UTC"))])
+
+
+def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder given as a path or an address, and its path there."""
+    return fs.FileSystem.from_uri(folder) if ":" in folder.split("/")[0] else (fs.LocalFileSystem(), folder)
+
+
+def folder_exists(folder: str) -> bool:
+    files, path = _open(folder)
+    return files.get_file_info(path).type == fs.FileType.Directory
+
+
+class ArchiveFolders(DataSource):
+    """``spark.read.format("archive_folders")`` with options ``tmp`` and ``output``, of which one may be missing."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "archive_folders"
+
+    def schema(self) -> str:
+        return "location string, file_name string, size_bytes bigint, modified_at timestamp"
+
+    def reader(self, schema) -> DataSourceReader:
+        return FolderReader({location: self.options[location] for location in LOCATIONS if location in self.options})
+
+
+class FolderReader(DataSourceReader):
+    def __init__(self, folders: dict[str, str]) -> None:
+        self.folders = folders
 
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(folder) for folder in self.folders.items()]
 
-def list_folder(spark: SparkSession, folder: str, location: str) -> DataFrame:
-    """Files directly under ``folder`` as archive rows labelled ``location``."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-             .load(folder).select("path", "length", "modificationTime"))
-    # The name is the last segment of the path, which binaryFile gives as is
-    # (not percent-encoded, unlike the file name in the hidden _metadata column).
-    name = F.substring_index("path", "/", -1)
-    return files.select(F.lit(location).alias("location"), name.alias("file_name"),
-                        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        location, folder = partition.value
+        files, path = _open(folder)
+        found = [f for f in files.get_file_info(fs.FileSelector(path)) if f.type == fs.FileType.File]
+        for start in range(0, len(found), BATCH):
+            some = found[start:start + BATCH]
+            yield pa.record_batch([[location] * len(some), [f.base_name for f in some], [f.size for f in some],
+                                   [f.mtime for f in some]], schema=LISTING)
 
 
 def list_archive(spark: SparkSession, tmp_dir: str, output_dir: str) -> DataFrame:
     """``archive_files`` rows of the temp and output folders (one folder when they are the same)."""
-    listing = list_folder(spark, tmp_dir, "tmp")
-    if output_dir != tmp_dir:
-        listing = listing.unionByName(list_folder(spark, output_dir, "output"))
-    return listing
+    ship_package(spark)
+    spark.dataSource.register(ArchiveFolders)
+    reader = spark.read.format(ArchiveFolders.name()).option("tmp", tmp_dir)
+    return (reader if output_dir == tmp_dir else reader.option("output", output_dir)).load()
