@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelcat import profile as P
+from reelcat.params import KST
 
 
 def _c(col) -> Column:
@@ -89,6 +90,15 @@ def date_from_text(text) -> Column:
     return F.when(t.rlike(P.DATE_PATTERN) & (y != "0000"), F.try_to_date(joined, "yyyy-M-d"))
 
 
+def relative_day(text, seen_at) -> Column:
+    """Day in Korea that a relative time ("3 hours ago"), shown at ``seen_at``, means; NULL for other texts."""
+    t = strip_space(text)
+    unit = F.regexp_extract(t, P.RELATIVE_TIME_PATTERN, 2)
+    minutes = F.coalesce(*[F.when(unit == name, F.lit(size)) for name, size in P.RELATIVE_UNIT_MINUTES.items()])
+    ago = F.regexp_extract(t, P.RELATIVE_TIME_PATTERN, 1).try_cast("int") * minutes
+    return F.when(t.rlike(P.RELATIVE_TIME_PATTERN), korea_day(_c(seen_at) - F.make_dt_interval(mins=ago)))
+
+
 def date_from_parts(year, month, day) -> Column:
     """Date from integer parts; NULL when any part is missing or invalid (years 1 to 9999)."""
     y, m, d = _c(year), _c(month), _c(day)
@@ -123,3 +133,8 @@ def utc_day(ts) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(micros_per_day)).cast("int"))
+
+
+def korea_day(ts) -> Column:
+    """Calendar day of a timestamp in Korea Standard Time, in which the site shows its dates."""
+    return utc_day(_c(ts) + F.lit(KST.utcoffset(None)))

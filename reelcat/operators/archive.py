@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from reelcat import profile as P
 from reelcat.functions.expressions import date_from_parts, ymd_dashed, ymd_dotted
+from reelcat.operators.lookup import lookup_side
+from reelcat.operators.median import medians
 
 CATALOG_FIELDS = ["clip_id", "clip_type", "url", "length", "channel_path", "home_team_name",
                   "away_team_name", "year", "month", "day"]
@@ -98,6 +100,33 @@ def zero_byte_files(files: DataFrame) -> DataFrame:
             .groupBy("location", "file_name").agg(F.max("modified_at").alias("modified_at")))
 
 
+def video_rates(files: DataFrame, catalog: DataFrame, show: str) -> DataFrame:
+    """Bytes per second of playing time of each archived video of an accepted clip.
+
+    One row per location and file name.  Where crawls disagree on a clip's
+    length, the greatest counts; videos of length 0 are left out.
+    """
+    names = archive_paths(catalog, show).select("video_file").distinct()
+    lengths = (with_file_names(catalog.select(*CATALOG_FIELDS), show).groupBy("video_file", "clip_type")
+               .agg(F.max("length").alias("length")).where(F.col("length") > 0)
+               .join(names, "video_file", "left_semi").withColumnRenamed("video_file", "file_name"))
+    sizes = (files.where(F.col("size_bytes") > 0).groupBy("location", "file_name")
+             .agg(F.max("size_bytes").alias("size_bytes")))
+    return sizes.join(lengths, "file_name").select(
+        "location", "file_name", "clip_type", "size_bytes", "length",
+        (F.col("size_bytes") / F.col("length")).alias("bytes_per_second"))
+
+
+def truncated_videos(rates: DataFrame) -> DataFrame:
+    """Videos with less than a tenth of the bytes per second that is typical (the median) of their type.
+
+    ``rates`` are stored rows of :func:`video_rates`.
+    """
+    typical = medians(rates, "clip_type", "bytes_per_second").withColumnRenamed("median", "typical")
+    return rates.join(lookup_side(typical), "clip_type").where(F.col("bytes_per_second") * 10 < F.col("typical")).select(
+        *rates.columns, "typical")
+
+
 def stale_temp_videos(files: DataFrame) -> DataFrame:
     """Videos present in both temp and output, with their sizes at each."""
     present = F.col("size_bytes") > 0

@@ -166,6 +166,15 @@ def zero_byte_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.zero_byte_files(Inputs(spark, tables_dir).t("archive_files"))
 
 
+def truncated_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived videos too small for their playing time, which a run takes for complete as the file exists."""
+    inputs, out = Inputs(spark, tables_dir), new_run_dir(spark, "truncated_videos")
+    catalog = sinks.stored(spark, both_catalogs(spark, tables_dir), f"{out}/catalog")
+    files = inputs.t("archive_files", "location", "file_name", "size_bytes")
+    rates = A.video_rates(files, catalog, A.league_name(inputs.channels()))
+    return A.truncated_videos(sinks.stored(spark, rates, f"{out}/video_rates"))
+
+
 def stale_temp_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Videos present in both temp and output, with their sizes."""
     return A.stale_temp_videos(Inputs(spark, tables_dir).t("archive_files", "location", "file_name", "size_bytes"))

@@ -103,10 +103,13 @@ class Inputs:
     def detail_dates(self) -> DataFrame:
         """Date text per clip page (earliest fetch), stored on first use."""
         if self._detail_dates is None:
-            self._detail_dates = self._store(S.first_detail_fetches(parsed_fetches(
-                self.spark, self.t.path("detail_pages"), S.detail_fetches, S.DETAIL_FETCH_SCHEMA)), "detail_dates")
+            self._detail_dates = self._store(S.first_detail_fetches(self.detail_fetches()), "detail_dates")
         return self._detail_dates
 
+    def detail_fetches(self) -> DataFrame:
+        """Date text of every fetch of the clip pages."""
+        return parsed_fetches(self.spark, self.t.path("detail_pages"), S.detail_fetches, S.DETAIL_FETCH_SCHEMA)
+
     def use_dates(self, detail_dates: DataFrame) -> "Inputs":
         """Take the clip pages' date texts from ``detail_dates`` rather than from the table of clip pages."""
         self._detail_dates = detail_dates

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat import profile as P
@@ -82,18 +82,33 @@ def _stages(spark, tables_dir, run_type=None, store_in=None, **param_changes) ->
     return crawl_stages(inputs, params, run_type), params
 
 
+def _outcome_counts(codes: list[str], outcome: Column) -> list[Column]:
+    """One count per run type and outcome code, named ``run_type/code``."""
+    return [F.count_if((F.col("run_type") == run_type) & (outcome == code)).alias(f"{run_type}/{code}")
+            for run_type in P.RUN_TYPES for code in codes]
+
+
 def run_catalog(spark: SparkSession, stages: CatalogStages, out_dir: str, with_feed: bool) -> dict:
     """Write a run's tables; returns their paths.
 
     ``labelled`` (every dated clip with its outcome) and the malformed cards
     are stored first; the catalog, rejects and feed are then derived from the
-    stored rows, so nothing upstream is computed twice.
+    stored rows, so nothing upstream is computed twice.  How many cards came to
+    which outcome (``outcomes``, as :func:`reject_summary` gives it) is counted
+    while they are written.
     """
-    paths = {"labelled": f"{out_dir}/labelled", "malformed": f"{out_dir}/malformed_cards",
-             "catalog": f"{out_dir}/catalog", "rejects": f"{out_dir}/rejects"}
-    labelled = sinks.stored(spark, stages.labelled, paths["labelled"])
+    paths = {name: f"{out_dir}/{folder}" for name, folder in (
+        ("labelled", "labelled"), ("malformed", "malformed_cards"), ("catalog", "catalog"), ("rejects", "rejects"),
+        ("outcomes", "outcomes"))}
+    clips, cards = Observation(), Observation()
+    codes = [P.ACCEPTED, *[code for code, _ in P.REJECT_RULES]]
+    labelled = sinks.stored(spark, stages.labelled.observe(
+        clips, *_outcome_counts(codes, F.coalesce("reject_code", F.lit(P.ACCEPTED)))), paths["labelled"])
     malformed = sinks.stored(spark, stages.malformed.select(
-        "crawl_id", "run_type", "page_no", "pos", "url", "malformed_reason"), paths["malformed"])
+        "crawl_id", "run_type", "page_no", "pos", "url", "malformed_reason").observe(
+        cards, *_outcome_counts([P.MALFORMED], F.lit(P.MALFORMED))), paths["malformed"])
+    counts = [(*name.split("/"), n) for name, n in (clips.get | cards.get).items() if n]
+    sinks.write_table(spark.createDataFrame(counts, "run_type string, outcome string, clips bigint"), paths["outcomes"])
     accepted = labelled.where(F.col("reject_code").isNull())
     sinks.write_table(accepted.select(*CATALOG_COLUMNS, "page_no", "pos"), paths["catalog"])
     sinks.write_table(rejects_of(labelled, malformed), paths["rejects"])

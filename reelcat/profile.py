@@ -46,6 +46,9 @@ DURATION_PATTERN = r"\A[0-9]+(?::[0-9]+){1,2}\z"
 
 # Date text after trimming: year, month, day with '.', '-' or '/' separators.
 DATE_PATTERN = r"\A([0-9]{4})[./\-] *([0-9]{1,2})[./\-] *([0-9]{1,2})\.?\z"
+# Relative time after trimming: a number of minutes, hours or days, and "ago".
+RELATIVE_TIME_PATTERN = r"\A([0-9]{1,4})(분|시간|일) 전\z"
+RELATIVE_UNIT_MINUTES = {"분": 1, "시간": 60, "일": 1440}
 # Leading or trailing white space as Python's str.strip removes it.
 EDGE_SPACE_PATTERN = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
