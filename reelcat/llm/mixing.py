@@ -27,6 +27,8 @@ MOST_REPEATS = 3
 #: Documents of a block; more where that would make over MOST_BLOCKS blocks.
 BLOCK_DOCS = 500
 MOST_BLOCKS = 20_000
+#: Documents among which the last words of a source are evened out, and how finely their sums are told apart.
+FEW, FINE = 40, 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -55,14 +57,54 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> l
     return split_quotas(left, half, rng) + split_quotas(quotas - left, shards - half, rng)
 
 
+def nearest_counts(sizes: list[int], target: int, choices: range) -> list[int]:
+    """How often (one of ``choices``) to take each size for a sum as near ``target`` as can be.
+
+    ``target`` is no less than the sum with the least choice for all.  Sums are
+    told apart exactly up to FINE, and in steps of target / FINE above it.
+    """
+    step, more = max(1, target // FINE), np.arange(len(choices))[:, None]
+    sums, trail = np.array([choices[0] * sum(sizes)], dtype=np.int64), []
+    for size in sizes:
+        if (sums == target).any():
+            break  # the others stay at the least choice
+        options = (sums + size * more).ravel()
+        useful = np.flatnonzero(options <= 2 * target)
+        taken = useful[np.unique(options[useful] // step, return_index=True)[1]]
+        trail.append((taken, len(sums)))
+        sums = options[taken]
+    at, extra = int(np.argmin(np.abs(sums - target))), []
+    for taken, width in reversed(trail):
+        times, at = divmod(int(taken[at]), width)
+        extra.append(times)
+    extra = extra[::-1] + [0] * (len(sizes) - len(extra))
+    return [choices[0] + times for times in extra]
+
+
 def _fit(frame: pd.DataFrame) -> pd.DataFrame:
-    """Of the block in which a source's last pass ends, take documents in order while they still fit."""
+    """How often to take each document of the block in which a source's last pass ends.
+
+    Documents join the last pass in order while they still fit.  What is then
+    left of the target is evened out among the shortest ones: if the last pass
+    alone can't meet it, by as many repeats of each as are allowed.
+    """
     frame = frame.sort_values(["draw", "doc_id"])
-    room, last = int(frame["room"].iloc[0]), []
-    for size in frame["size"].tolist():
-        last.append(size <= room)
-        room -= size if last[-1] else 0
-    return frame.assign(last=last)
+    whole, room = int(frame["whole"].iloc[0]), int(frame["room"].iloc[0])
+    sizes, times = frame["size"].to_numpy(), np.full(len(frame), whole)
+    for i, size in enumerate(sizes.tolist()):
+        if size <= room:
+            times[i] += 1
+            room -= size
+    few = np.argsort(sizes, kind="stable")
+    few = few[sizes[few] > 0][:FEW]
+    wanted, left = room + int((sizes * times)[few].sum()), room
+    for choices in (range(whole, whole + 2), range(MOST_REPEATS + 1)):
+        if left:
+            tried = np.array(nearest_counts(sizes[few].tolist(), wanted, choices), dtype=times.dtype)
+            miss = abs(wanted - int((sizes[few] * tried).sum()))
+            if miss < left:
+                times[few], left = tried, miss
+    return frame.assign(times=times)
 
 
 def mix_sources(rows: DataFrame, weights=WEIGHTS, shards: int = 64, seed: int = 0) -> DataFrame:
@@ -99,7 +141,10 @@ def mix_sources(rows: DataFrame, weights=WEIGHTS, shards: int = 64, seed: int =
             block += 1
         ends.append((sid, whole, block, room))
         last = block + 1 if room and block < cut[sid] else block
-        drawn.append([(p, b) for p in range(whole) for b in range(cut[sid])] + [(whole, b) for b in range(last)])
+        # Documents of the block where the mix ends may be taken as often as any.
+        again = range(whole + 1, MOST_REPEATS) if last > block else ()
+        drawn.append([(p, b) for p in range(whole) for b in range(cut[sid])] + [(whole, b) for b in range(last)]
+                     + [(p, block) for p in again])
     rng = np.random.default_rng(seed)
     given, plan = [0] * len(sources), {}
     for shard, quota in enumerate(split_quotas(np.array([len(d) for d in drawn], dtype=np.int64), shards, rng)):
@@ -115,9 +160,9 @@ def mix_sources(rows: DataFrame, weights=WEIGHTS, shards: int = 64, seed: int =
     at_end = (F.col("block") == F.col("end_block")) & (F.size("passes") > F.col("whole"))
     inside = dealt.filter(~F.coalesce(at_end, F.lit(False))).withColumn("passes", F.coalesce("passes", F.array().cast("array<int>")))
     edge = dealt.filter(at_end).select(*columns, "sid", "whole", "room")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edge.schema) + ", last boolean"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edge.schema) + ", times long"
     fitted = edge.groupBy("sid").applyInPandas(_fit, schema).withColumn(
-        "passes", F.when(F.col("last"), F.col("passes")).otherwise(F.slice("passes", F.lit(1), F.col("whole"))))
+        "passes", F.slice("passes", F.lit(1), F.col("times").cast("int")))
     return inside.select(*columns).unionByName(fitted.select(*columns))
 
 
@@ -129,11 +174,13 @@ def document_mix(spark, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes.
 
     One row per row of ``documents``: doc_id, size (words; null text: 0),
-    source_size, target (words the mix should take of the source) and taken
-    (words it takes of the document, repeats counted).
+    source_size, target (words the mix should take of the source), taken (words
+    it takes of the document, repeats counted) and shards (the output shard of
+    each time it takes the document).
     """
     mixed = mix_sources(stored(_sized(read_table(spark, tables_dir, "documents")), "mix-sizes"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.size("passes") * F.col("size")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.size("passes") * F.col("size")).alias("taken"),
+                        F.col("passes").alias("shards"))
 
 
 def mix_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
