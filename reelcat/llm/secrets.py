@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import takewhile
 from math import log2
 
 import pyarrow as pa
@@ -84,18 +86,34 @@ def is_plain(part: str) -> bool:
     return part.isalpha() and len(part) >= 4 * len(words) and max(map(len, words)) < WINDOW or len(part) < 3
 
 
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans with those that overlap or touch made one."""
+    out: list[tuple[int, int]] = []
+    for a, b in spans:
+        if out and a <= out[-1][1]:
+            out[-1] = out[-1][0], max(b, out[-1][1])
+        else:
+            out.append((a, b))
+    return out
+
+
 def random_strings(text: str, known: list[tuple]) -> list[tuple[int, int, int, str]]:
     """Random strings outside the ``known`` credentials and the harmless strings."""
-    found = []
+    found, taken, at = [], _joined([(a, b) for a, _, b, _ in known]), 0
     for m in CANDIDATE.finditer(text):
-        cuts = [(a, b) for a, _, b, _ in known if a < m.end() and m.start() < b]
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        cuts = list(takewhile(lambda span: span[0] < m.end(), map(taken.__getitem__, range(at, len(taken)))))
         cuts += [h.span() for h in HARMLESS.finditer(text, m.start(), m.end())]
         start = m.start()
         for a, b in [*sorted(cuts), (m.end(), m.end())]:
             rest = text[start:a]
             odd = [p.span() for p in PART.finditer(rest) if not is_plain(p[0])] if len(rest) >= WINDOW else []
-            found += [(start + x, 3, start + y, "entropy") for x, y in (random_windows(rest) if odd else [])
-                      if any(p < y and x < q for p, q in odd)]
+            ends = [q for _, q in odd]
+            for x, y in random_windows(rest) if odd else []:
+                next_odd = bisect_right(ends, x)
+                if next_odd < len(odd) and odd[next_odd][0] < y:
+                    found.append((start + x, 3, start + y, "entropy"))
             start = max(start, b)
     return found
 
