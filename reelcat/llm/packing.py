@@ -35,7 +35,7 @@ END = 0
 #: Texts are tokenized in parts of about this many bytes, whole documents each.
 BYTES_AT_ONCE = 8 << 20
 #: Token lists remembered between parts, so that a worker's memory is bounded.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 #: What the vocabulary's own splitting rule does to ASCII and Latin-1 letters, digits and signs.
 PLAIN = re.compile("[\x21-\x7eÀ-ÖØ-öø-ÿ]+")

@@ -15,8 +15,9 @@ def test_filtering_stages_keep_one_document_of_each_text(spark, tables, document
         docs = stored(stage(spark, docs, tables), "stage")
         assert docs.columns == columns, name
         kept.append(_ids(docs))
-    texts = {d[0]: d[1] for d in documents if d[1] and any(c.isalpha() for c in d[1])}
-    assert kept[0] == sorted(texts)
+    lettered = [d for d in documents if d[1] and any(c.isalpha() for c in d[1])]
+    texts = {d[0]: d[1] for d in lettered}
+    assert kept[0] == sorted(d[0] for d in lettered)
     first = {}
     for doc_id in sorted(texts):
         first.setdefault(" ".join(texts[doc_id].split()), doc_id)
