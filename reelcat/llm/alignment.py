@@ -38,7 +38,8 @@ REMEMBERED_TOKENS = 4_000_000
 LONGEST_REMEMBERED = 100
 
 #: No token of either tokenizer reaches over a space that follows a character other than white space.
-STRETCH = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
+#: A single space at the end of a text stays with what precedes it: alone it would be encoded as no text.
+STRETCH = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*(?: \Z)?|\s+")
 PIECE_SPACE = "▁"
 PIECE_BYTE = re.compile("<0x([0-9A-F]{2})>")
 

@@ -63,6 +63,13 @@ def test_odd_texts_align_as_when_encoded_whole(spark, encoders):
     assert sorted(map(tuple, got), key=repr) == sorted(plain_alignment(rows, encoders), key=repr)
 
 
+def test_one_space_at_the_end_is_a_token(spark, encoders):
+    rows = list(enumerate(["a ", "the end ", "the end", "x\n ", "你好 ", "  a ", "!  "]))
+    got = sorted(map(tuple, align_tokens(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == sorted(plain_alignment(rows, encoders))
+    assert all(n_a and n_b for _, n_a, n_b, *_ in got)
+
+
 def test_documents_align(spark, tables, documents, empty, encoders):
     got = aligned_documents(spark, tables).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(plain_alignment(documents, encoders), key=repr)
