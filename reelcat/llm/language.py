@@ -24,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.llm.common import read_table, stored, text_or_empty
+from reelcat.operators.median import ACCURACY, medians
 
 ORDER = 4
 #: Log-probabilities of strings of one length, one for each language, that a task holds in memory.
 HELD_VALUES = 8_000_000
-#: Labelled texts of each language on which scores and rejection are calibrated, and how few give no limit.
-CALIBRATION_TEXTS = 2_000
+#: Labelled texts of a language that are too few to set a limit of rejection.
 LEAST_CALIBRATED = 20
+#: The share of a language's texts that sets its limit; the few beyond it may carry a wrong label.
+USUAL = 0.9995
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 SPACE = 32
@@ -278,19 +280,11 @@ def train(labelled: DataFrame) -> LanguageModels:
     return models
 
 
-def sampled(labelled: DataFrame, texts: int) -> DataFrame:
-    """About ``texts`` different texts of each language, or all if it has fewer, chosen by hash."""
-    kinds = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("_kinds"))
-    place = F.shiftrightunsigned(F.xxhash64("text"), 1) / float(1 << 63)
-    return (labelled.join(F.broadcast(kinds), "lang").filter(place * F.col("_kinds") < texts)
-            .select("text", "lang").distinct())
-
-
-def calibrate(models: LanguageModels, labelled: DataFrame, texts: int = CALIBRATION_TEXTS) -> LanguageModels:
+def calibrate(models: LanguageModels, labelled: DataFrame) -> LanguageModels:
     """Set the limits of rejection and the sharpness of scores on ``labelled``, which ``train`` must not have seen.
 
-    Every language has a sample and limits of its own.  One with too few texts
-    for that has no limit: none of its texts is rejected.
+    Every different text counts once, and every language has limits of its own.
+    One with too few texts for that has no limit: none of its texts is rejected.
     """
     grid, langs = 2.0 ** np.arange(-6, 7), models.langs
     if not langs:
@@ -305,24 +299,30 @@ def calibrate(models: LanguageModels, labelled: DataFrame, texts: int = CALIBRAT
                 rows.append((lang, own, n, surprise.tolist()))
             columns = list(zip(*rows)) or [()] * 4
             types = [pa.string(), pa.float64(), pa.int64(), pa.list_(pa.float64())]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "own", "n", "surprise"])
-
-    sample = sampled(labelled.filter(F.col("lang").isin(langs)), texts)
-    rows = [r for r in models.measure(sample.select("lang", "text")).mapInArrow(measure, "lang string, own double, n long, surprise array<double>")
-            .collect() if r["n"]]
-    if not rows:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "own", "chars", "surprise"])
+
+    texts = labelled.filter(F.col("lang").isin(langs)).select(
+        F.struct("lang", F.xxhash64("text").alias("digest")).alias("known"), "text")
+    different = models.measure(texts).filter("n > 0").dropDuplicates(["known"])
+    rows = stored(different.select("known.lang", "entropy", "n").mapInArrow(
+        measure, "lang string, own double, chars long, surprise array<double>"), "language-calibration")
+    middle = medians(rows, "lang", "own").toDF("lang", "usual").join(medians(rows, "lang", "chars").toDF("lang", "usual_chars"), "lang")
+    # Twice as far as texts lie above the usual: by their style, which the longer half
+    # shows best and no length evens out, and by chance, for their length.
+    above, farthest = F.col("own") - F.col("usual"), lambda values: F.percentile_approx(values, USUAL, ACCURACY)
+    limits = rows.join(F.broadcast(middle), "lang").groupBy("lang", "usual").agg(
+        F.count("*").alias("texts"), farthest(F.when(F.col("chars") >= F.col("usual_chars"), above)).alias("by_style"),
+        farthest(above * F.sqrt("chars")).alias("by_chance")).collect()
+    if not limits:
         return models
-    models.limit, models.spread = np.full(len(models.langs), np.inf), np.zeros(len(models.langs))
-    for i, lang in enumerate(models.langs):
-        own, n = np.array([(r["own"], r["n"]) for r in rows if r["lang"] == lang]).reshape(-1, 2).T
-        if len(own) < LEAST_CALIBRATED:
-            continue
-        above = own - np.median(own)
-        # Twice the farthest that a sampled text lies above the usual: by its style, which
-        # the longer half shows best and no length evens out, and by chance, for its length.
-        models.limit[i] = np.median(own) + 2 * max(above[n >= np.median(n)].max(), 0.0)
-        models.spread[i] = 2 * max((above * np.sqrt(n)).max(), 10.0)
-    models.sharpness = float(grid[np.sum([r["surprise"] for r in rows], axis=0).argmin()])
+    models.limit, models.spread = np.full(len(langs), np.inf), np.zeros(len(langs))
+    for r in limits:
+        if r["texts"] >= LEAST_CALIBRATED:
+            i = langs.index(r["lang"])
+            models.limit[i] = r["usual"] + 2 * max(r["by_style"], 0.0)
+            models.spread[i] = 2 * max(r["by_chance"], 10.0)
+    surprise = rows.agg(*[F.sum(F.col("surprise")[i]) for i in range(len(grid))]).first()
+    models.sharpness = float(grid[np.argmin(surprise)])
     return models
 
 

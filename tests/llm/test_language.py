@@ -3,7 +3,9 @@ import random
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from reelcat.llm import language
 from reelcat.llm.common import read_table, stored
@@ -79,6 +81,22 @@ def test_rare_languages_and_very_long_texts_are_kept(spark, sf001):
     assert 3 * 10**9 in kept
 
 
+def test_every_text_counts_in_calibration(spark):
+    """Made-up texts: one in a hundred is in another style, so 25 of 2,500 must raise the limit."""
+    rng = random.Random(5)
+    plain, odd = _prose(rng, "abcde", 30, 40), _prose(rng, "fghijklm", 500, 40)
+    models = language.train(spark.createDataFrame([(plain(), "l") for _ in range(50)], "text string, lang string"))
+    texts = [(plain() if i % 100 else odd(), "l") for i in range(2500)]
+    docs = stored(spark.createDataFrame(texts * 2, "text string, lang string"), "texts")
+    language.calibrate(models, docs)
+    own = [(r.entropy[0], r.n) for r in models.measure(docs.select("lang", "text").distinct()).collect()]
+    usual, usual_n = np.median([e for e, _ in own]), np.median([n for _, n in own])
+    ranked = sorted(e - usual for e, n in own if n >= usual_n)
+    assert models.limit[0] == pytest.approx(usual + 2 * ranked[int(np.ceil(0.9995 * len(ranked))) - 1])
+    ranked = sorted((e - usual) * n ** 0.5 for e, n in own)
+    assert models.spread[0] == pytest.approx(2 * max(ranked[int(np.ceil(0.9995 * len(ranked))) - 1], 10))
+
+
 def test_models_too_large_for_memory_give_the_same_result(spark, sf001, monkeypatch):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(300)
     docs = stored(docs, "documents")
