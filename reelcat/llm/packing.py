@@ -15,11 +15,11 @@ the documents and applies the matches to them in parallel.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +34,32 @@ CAPACITY = 2048
 END = 0
 #: Texts are tokenized in parts of about this many bytes, whole documents each.
 BYTES_AT_ONCE = 8 << 20
-#: Token lists remembered between parts, so that a worker's memory is bounded.
-REMEMBERED = 250_000
+#: Bytes of strings and their ids that a worker remembers between parts and tasks.
+REMEMBERED = 48 << 20
 
 #: What the vocabulary's own splitting rule does to ASCII and Latin-1 letters, digits and signs.
-PLAIN = re.compile("[\x21-\x7eÀ-ÖØ-öø-ÿ]+")
-PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+PLAIN = "^[\x21-\x7eÀ-ÖØ-öø-ÿ]+$"
+PIECES = "('s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+)"
+
+
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(sizes)))
+
+
+def _chosen(ids: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The ids of the ``chosen`` strings in turn, where ``ids`` holds ``sizes`` ids of each string."""
+    begins, some = _ends(sizes)[chosen], sizes[chosen]
+    ends = _ends(some)
+    return ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], some)]
 
 
 class Encoder:
     """Token ids of whole texts, reusing the ids of strings seen before.
 
-    The vocabulary never joins what white space separates, so equal strings
-    between white space have equal ids wherever they stand.  The name of a
-    special token, such as an end of text, has that token's id.
+    The vocabulary never joins what white space separates, nor the pieces that
+    its splitting rule makes, so equal pieces have equal ids wherever they
+    stand.  The name of a special token, such as an end of text, has that
+    token's id.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -56,41 +68,53 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _strings(self, strings: list[str]) -> list[bytes]:
-        """The ids of each string, four bytes each."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
-        missing = [s for s in strings if s not in known]
-        parts = [PIECES.findall(s.lower()) if PLAIN.fullmatch(s) and not any(t in s for t in self.special) else [s]
-                 for s in missing]
-        new = list({p for some in parts for p in some if p not in known})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = array("I", found.ids).tobytes()
-        for string, some in zip(missing, parts):
-            if string not in known:
-                known[string] = b"".join([known[p] for p in some])
-        return list(map(known.__getitem__, strings))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.sizes, self.ids = pa.array([], pa.string()), np.array([], np.int64), np.array([], "<u4")
+
+    def _pieces(self, strings: pa.Array) -> pa.Array:
+        """The pieces of each string without white space; strings beyond the plain rule are one piece."""
+        plain = pc.match_substring_regex(strings, PLAIN)
+        for name in self.special:
+            plain = pc.and_not(plain, pc.match_substring(strings, name))
+        cut = pc.replace_substring_regex(pc.utf8_lower(strings), PIECES, r"\1 ")
+        return pc.ascii_split_whitespace(pc.if_else(plain, cut, strings))
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of each of the different ``pieces`` are remembered."""
+        if self.known.nbytes + self.sizes.nbytes + self.ids.nbytes > REMEMBERED:
+            self._forget()
+        new = pieces.filter(pc.invert(pc.is_in(pieces, self.known)))
+        if len(new):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+            self.known = pa.concat_arrays([self.known, new])
+            self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), "<u4"))
+        return pc.index_in(pieces, self.known).to_numpy(zero_copy_only=False)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (null: none), as unsigned 32-bit numbers."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
         coded = words.flatten().dictionary_encode()
-        ids = self._strings(coded.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), dtype="<u4")
-        begins = np.cumsum(lengths) - lengths
+        pieces = self._pieces(coded.dictionary)
+        parts = pieces.flatten().dictionary_encode()
+        place = self._places(parts.dictionary)[parts.indices.to_numpy(zero_copy_only=False)]
+        ids = _chosen(self.ids, self.sizes, place)
+        sizes = np.diff(_ends(self.sizes[place])[_ends(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))])
         code = coded.indices.to_numpy(zero_copy_only=False)
-        ends = np.concatenate(([0], np.cumsum(lengths[code])))
-        place = np.arange(ends[-1]) + np.repeat(begins[code] - ends[:-1], lengths[code])
-        tokens = flat[place]
-        bounds = ends[np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))))]
+        tokens = _chosen(ids, sizes, code)
+        bounds = _ends(sizes[code])[_ends(pc.list_value_length(words).to_numpy(zero_copy_only=False))]
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield tokens[a:b]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> Encoder:
+    """The encoder that the tasks of a Python worker share, one after the other."""
+    return Encoder(vocabulary)
+
+
 def parts_by_bytes(texts: pa.Array, most: int = BYTES_AT_ONCE) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``most`` bytes, one row at least."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -106,7 +130,7 @@ def _pieces(vocabulary: str, capacity: int):
     ends = np.array([END], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
         for batch in batches:
             for a, b in parts_by_bytes(batch.column(1)):
                 owner, rows = [], []

@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +57,11 @@ def test_remembered_strings_have_the_ids_of_whole_texts():
     tokenizer = Tokenizer.from_file(vocabulary)
     found = [ids.tolist() for ids in Encoder(vocabulary).encode(pa.array(texts))]
     assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_many_different_strings_are_tokenized_once():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array([" ".join(map("".join, product("abcdefgh", repeat=6)))])
+    first = [ids.tolist() for ids in encoder.encode(texts)]
+    encoder.tokenizer = None  # all strings are remembered now
+    assert [ids.tolist() for ids in encoder.encode(texts)] == first
