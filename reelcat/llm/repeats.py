@@ -17,6 +17,7 @@ the positions reversed gives the longest later one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +37,20 @@ BYTES_AT_ONCE, SUFFIXES_AT_ONCE = 1 << 20, 600_000
 _PLACE = np.uint64((1 << 21) - 1)
 
 
+def gram_hashes(part: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each place on."""
+    words = np.lib.stride_tricks.sliding_window_view(part, 8).copy().view("<u8").ravel()
+    grams = words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
+    grams = (grams ^ grams >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return grams ^ grams >> np.uint64(29)
+
+
 def passages(data: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """First window, number of windows and anchor hash of each passage of a text, in parts."""
     windows, span = len(data) - length + 1, length - GRAM + 1
     for at in range(0, max(windows, 0), BYTES_AT_ONCE):
         part = np.frombuffer(data, np.uint8, min(BYTES_AT_ONCE + length - 1, len(data) - at), at)
-        words = np.lib.stride_tricks.sliding_window_view(part, 8).copy().view("<u8").ravel()
-        grams = words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
-        grams = (grams ^ grams >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        grams ^= grams >> np.uint64(29)
+        grams = gram_hashes(part)
         # The place in the low bits makes the first of equal hashes the lowest.
         lowest = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
         reach = 1
@@ -201,21 +207,41 @@ def _compare(length: int, keep_first: bool):
     return run
 
 
-def _windows(length: int):
-    """Every window of the given passages, with a 128-bit hash of its bytes."""
+def _split(length: int, most: int):
+    """Cut passages into pieces of at most ``most`` windows, so that equal windows come to pieces of one anchor.
+
+    Equal windows hold their anchor at the same place.  Windows whose places
+    lie in one range of ``most`` have a core in common, which becomes the
+    anchor of their piece: only pieces equal in all of it still meet.
+    """
+    most = min(most, length - GRAM + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, first, windows, once, data in zip(*(batch[c].to_pylist() for c in ("row", "first", "windows", "once", "bytes"))):
-                codes = [xxhash.xxh3_128_digest(data[i:i + length]) for i in range(windows)]
-                yield pa.record_batch([np.full(windows, row), np.arange(first, first + windows), np.full(windows, once),
-                                       pa.array(codes, pa.binary())], names=["row", "start", "once", "code"])
+        for batch in (b[at:at + 1000] for b in batches for at in range(0, len(b), 1000)):
+            texts = batch["bytes"].to_pylist()
+            grams = gram_hashes(np.frombuffer(b"".join(t[:length] for t in texts) + bytes(GRAM - 1), np.uint8))
+            places = (grams.reshape(-1, length)[:, :length - GRAM + 1] & ~_PLACE).argmin(axis=1)
+            rows = []
+            for row, first, windows, once, place, data in zip(
+                    *(batch[c].to_pylist() for c in ("row", "first", "windows", "once")), places.tolist(), texts):
+                for cell in range((place - windows + 1) // most, place // most + 1):
+                    core = place - cell * most  # the last window that may belong to the piece, and where its core begins
+                    start, end = max(core - most + 1, 0), min(core + 1, windows)
+                    piece = data[start:end + length - 1]
+                    rows.append((row, first + start, end - start,
+                                 xxhash.xxh3_64_intdigest(data[core:core - most + 1 + length], cell + 1) - (1 << 63),
+                                 xxhash.xxh3_64_intdigest(piece) - (1 << 63), once, piece))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
+                pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
+                names=["row", "first", "windows", "anchor", "mark", "once", "bytes"])
 
-    return _joined(run)
+    return _joined(run, 10_000)
 
 
 #: Different passages of one anchor that one suffix array may hold.
 ANCHOR_PASSAGES = 2048
+#: Windows in a piece of a passage whose anchor has more, at each further cut.
+PIECE_WINDOWS = (36, 6, 1)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
@@ -247,20 +273,28 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, keep_first: bool = Tr
     bytes_of = texts.select("row", "text").mapInArrow(_packed, "row long, text binary")
     cut = stored(bytes_of.join(wanted, "row").mapInArrow(
         _cut(length), "row long, first long, windows int, anchor long, once boolean, bytes binary"), "passage-bytes")
-    crowded = stored(groups.filter("mixed").groupBy("anchor").agg(F.count("*").alias("n"))
-                     .filter(F.col("n") > ANCHOR_PASSAGES).select("anchor"), "crowded-anchors")
-    partly = (cut.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "row", "first")
-              .select("row", "first", "windows", "anchor", "once", "bytes")
-              .mapInArrow(_compare(length, keep_first), "row long, start long, end long"))
-
-    # An anchor with too many passages for one task: equal windows meet by their hash instead.
-    windows = cut.join(crowded, "anchor", "left_semi").select("row", "first", "windows", "once", "bytes").mapInArrow(
-        _windows(length), "row long, start long, once boolean, code binary")
-    codes = windows.groupBy("code").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("one")).filter("n > 1")
-    rest = windows.join(codes, "code").filter(
-        F.struct("row", "start") != F.col("one") if keep_first else F.col("once")).select(
-        "row", "start", (F.col("start") + length).alias("end"))
-    return whole.unionByName(partly).unionByName(rest)
+
+    spans = [whole]
+    for most in (*PIECE_WINDOWS, None):
+        crowded = stored(cut.groupBy("anchor").agg(F.count("*").alias("n"))
+                         .filter(F.col("n") > ANCHOR_PASSAGES).select("anchor"), "crowded-anchors")
+        spans.append(cut.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "row", "first")
+                     .select("row", "first", "windows", "anchor", "once", "bytes")
+                     .mapInArrow(_compare(length, keep_first), "row long, start long, end long"))
+        if most is None or crowded.isEmpty():
+            break
+        # An anchor with too many passages for one task: they are cut smaller, under anchors of their own.
+        pieces = stored(cut.join(crowded, "anchor", "left_semi").select("row", "first", "windows", "once", "bytes").mapInArrow(
+            _split(length, most), "row long, first long, windows int, anchor long, mark long, once boolean, bytes binary"), "pieces")
+        alike = stored(pieces.groupBy("anchor", "mark").agg(
+            F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one")), "piece-groups")
+        first = F.struct("row", "first") == F.col("one")
+        again = pieces.drop("bytes").join(alike.filter("n > 1"), ["anchor", "mark"]).filter(~first if keep_first else F.col("once"))
+        spans.append(again.select("row", F.col("first").alias("start"), (F.col("first") + F.col("windows") + length - 1).alias("end")))
+        mixed = alike.groupBy("anchor").agg(F.count("*").alias("marks")).filter("marks > 1").select("anchor")
+        cut = stored(pieces.join(alike.join(mixed, "anchor"), ["anchor", "mark"]).filter(first).select(
+            "row", "first", "windows", "anchor", (F.col("once") & (F.col("n") == 1)).alias("once"), "bytes"), "passage-bytes")
+    return reduce(DataFrame.unionByName, spans)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +52,19 @@ def test_the_first_copy_stays(spark, monkeypatch, crowded):
     for keep_first in (True, False):
         left = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, length=40, keep_first=keep_first).collect()}
         assert [left[i] for i in by_name] == _left([texts[i].encode() for i in by_name], 40, keep_first)
+
+
+def test_pieces_of_a_crowded_anchor_are_few_and_equal_windows_share_one():
+    rng = random.Random(4)
+    text = bytes(rng.randrange(97, 123) for _ in range(2000))
+    first, windows, _ = max(zip(*next(repeats.passages(text))), key=lambda p: p[1])
+    whole = text[first:first + windows + 199]
+    texts = [whole, whole[3:], whole[:-5]]  # the last two have fewer of the same windows
+    batch = pa.record_batch([[0, 1, 2], [0, 3, 0], [len(t) - 199 for t in texts], [True] * 3, pa.array(texts, pa.binary())],
+                            names=["row", "first", "windows", "once", "bytes"])
+    pieces = [p for b in repeats._split(200, 36)(iter([batch])) for p in b.to_pylist()]
+    assert len(pieces) <= 3 * (windows // 36 + 2) < windows
+    anchors = [{p["first"] + i: p["anchor"] for p in pieces if p["row"] == row for i in range(p["windows"])} for row in range(3)]
+    assert sorted(anchors[0]) == list(range(windows))
+    assert anchors[1] == {k: v for k, v in anchors[0].items() if k >= 3}
+    assert anchors[2] == {k: v for k, v in anchors[0].items() if k < windows - 5}
