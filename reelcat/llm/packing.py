@@ -35,7 +35,9 @@ END = 0
 #: Texts are tokenized in parts of about this many bytes, whole documents each.
 BYTES_AT_ONCE = 8 << 20
 #: Bytes of strings and their ids that a worker remembers between parts and tasks.
-REMEMBERED = 48 << 20
+REMEMBERED = 32 << 20
+#: Strings handed to the tokenizer at a time; what it returns takes far more memory than their ids.
+PIECES_AT_ONCE = 4096
 
 #: What the vocabulary's own splitting rule does to ASCII and Latin-1 letters, digits and signs.
 PLAIN = "^[\x21-\x7eÀ-ÖØ-öø-ÿ]+$"
@@ -85,13 +87,20 @@ class Encoder:
         """Where the ids of each of the different ``pieces`` are remembered."""
         if self.known.nbytes + self.sizes.nbytes + self.ids.nbytes > REMEMBERED:
             self._forget()
-        new = pieces.filter(pc.invert(pc.is_in(pieces, self.known)))
-        if len(new):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        found = pc.index_in(pieces, self.known)
+        unseen = found.is_null()
+        place = found.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[unseen.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(found.null_count)
+        if found.null_count:
+            new, sizes, ids = pieces.filter(unseen), [self.sizes], [self.ids]
+            for at in range(0, len(new), PIECES_AT_ONCE):
+                part = new[at:at + PIECES_AT_ONCE].to_pylist()
+                coded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+                ids.append(np.fromiter(chain.from_iterable(coded), "<u4"))
             self.known = pa.concat_arrays([self.known, new])
-            self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), "<u4"))
-        return pc.index_in(pieces, self.known).to_numpy(zero_copy_only=False)
+            self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
+        return place
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (null: none), as unsigned 32-bit numbers."""
@@ -145,6 +154,7 @@ def _pieces(vocabulary: str, capacity: int):
                     [batch.column(0).take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                      pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
                     names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                pa.default_memory_pool().release_unused()  # Arrow would keep it while the worker waits for other tasks
 
     return run
 

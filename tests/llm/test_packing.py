@@ -1,5 +1,7 @@
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -65,3 +67,29 @@ def test_many_different_strings_are_tokenized_once():
     first = [ids.tolist() for ids in encoder.encode(texts)]
     encoder.tokenizer = None  # all strings are remembered now
     assert [ids.tolist() for ids in encoder.encode(texts)] == first
+
+
+WAITING_WORKER = """
+import os, random
+import pyarrow as pa
+from reelcat.llm.packing import _pieces
+
+def held():
+    return int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+rng = random.Random(5)
+# Made-up words, nearly all different.
+texts = [" ".join("".join(rng.choices("abcdefghij", k=8)) for _ in range(1000)) for _ in range(1000)]
+batch = pa.record_batch([pa.array(range(1000)), pa.array(texts)], names=["doc_id", "text"])
+run = _pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2048)
+list(run([batch[:1]]))
+before = held()
+list(run([batch]))
+print(held() - before)
+"""
+
+
+def test_a_worker_that_waits_holds_little_memory():
+    done = subprocess.run([sys.executable, "-c", WAITING_WORKER], capture_output=True, text=True, check=True,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert int(done.stdout) < 150
