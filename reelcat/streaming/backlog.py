@@ -17,7 +17,7 @@ from reelcat.operators import archive as A
 from reelcat.plans.catalog import Inputs
 from reelcat.session import new_run_dir
 from reelcat.sources.tables import TABLE_SCHEMAS
-from reelcat.streaming.incremental import FILES_PER_TRIGGER, accepted_clips, landing_path, read_landed_stream, run_available
+from reelcat.streaming.incremental import BYTES_PER_TRIGGER, accepted_clips, landing_path, read_landed_stream, run_available
 
 
 def _keep_first_times(first_times: DataFrame, schema: str, out_dir: str) -> DataFrame:
@@ -46,6 +46,8 @@ def file_starts(spark: SparkSession, landing: str, out_dir: str, files_per_trigg
     reader = spark.readStream.schema(TABLE_SCHEMAS["archive_files"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     there = reader.parquet(landing_path(landing)).where((F.col("size_bytes") > 0) & F.col("location").isin("tmp", "output"))
     published = F.when(F.col("location") == "output", F.col("modified_at"))
     return _keep_first_times(there.groupBy(F.col("file_name").alias("video_file")).agg(
@@ -76,7 +78,7 @@ def backlog_by_day(clips: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def run_archive_backlog(spark: SparkSession, tables_dir: str, cards: str, files: str, out_dir: str,
-                        files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Take in the cards and files that landed since the last run, and report the backlog by day."""
     return backlog_by_day(clip_starts(spark, tables_dir, cards, f"{out_dir}/clips", files_per_trigger),
                           file_starts(spark, files, f"{out_dir}/files", files_per_trigger))

@@ -25,8 +25,7 @@ from reelcat.plans.bucketed_table import BucketedTable
 from reelcat.plans.catalog import CATALOG_COLUMNS, Inputs, stages_from_cards, standard_params
 from reelcat.session import new_run_dir
 from reelcat.sources import pages as S
-from reelcat.sources.tables import TABLE_SCHEMAS
-from reelcat.streaming.incremental import FILES_PER_TRIGGER, landing_path, run_available
+from reelcat.streaming.incremental import read_landed_stream, run_available
 
 CATALOG_SCHEMA = ("crawl_id string, clip_id string, clip_type string, url string, length bigint, channel_path string, "
                   "home_team_name string, away_team_name string, year int, month int, day int")
@@ -34,14 +33,9 @@ CATALOG_SCHEMA = ("crawl_id string, clip_id string, clip_type string, url string
 
 def landed_pages(spark: SparkSession, search_pages: str, detail_pages: str, files_per_trigger: int | None) -> DataFrame:
     """Search pages and clip pages (without crawl_id) from two landing folders, as one stream."""
-    def stream(name: str, path: str) -> DataFrame:
-        reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(landing_path(path))
-
-    search = stream("search_pages", search_pages).withColumn("kind", F.lit("search"))
-    return search.unionByName(stream("detail_pages", detail_pages).withColumn("kind", F.lit("clip")), allowMissingColumns=True)
+    search = read_landed_stream(spark, search_pages, files_per_trigger, "search_pages").withColumn("kind", F.lit("search"))
+    clips = read_landed_stream(spark, detail_pages, files_per_trigger, "detail_pages").withColumn("kind", F.lit("clip"))
+    return search.unionByName(clips, allowMissingColumns=True)
 
 
 def earliest_fetches(fetches: DataFrame, page: list[str]) -> DataFrame:
@@ -95,7 +89,7 @@ class LiveCatalog:
 
 
 def run_live_catalog(spark: SparkSession, tables_dir: str, search_pages: str, detail_pages: str, out_dir: str,
-                     files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+                     files_per_trigger: int | None = None) -> DataFrame:
     """Take in what has landed since the last run, and return the catalog as it now stands."""
     live = LiveCatalog(spark, tables_dir, out_dir)
     landed = landed_pages(spark, search_pages, detail_pages, files_per_trigger)
