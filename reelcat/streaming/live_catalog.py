@@ -9,7 +9,9 @@ two, then works out the catalog rows of the crawls it concerns anew, which
 adds, corrects or withdraws clips.  Other crawls are not touched.
 
 A crawl has at most a page budget of search pages to look at, so even one that
-runs for years is worked out anew at a fixed cost.
+runs for years is worked out anew at a fixed cost.  A large batch concerns most
+crawls, though.  So a run takes all that has landed as one batch: in several,
+the same crawls would be worked out anew each time.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ CATALOG_SCHEMA = ("crawl_id string, clip_id string, clip_type string, url string
 
 def landed_pages(spark: SparkSession, search_pages: str, detail_pages: str, files_per_trigger: int | None) -> DataFrame:
     """Search pages and clip pages (without crawl_id) from two landing folders, as one stream."""
-    search = read_landed_stream(spark, search_pages, files_per_trigger, "search_pages").withColumn("kind", F.lit("search"))
-    clips = read_landed_stream(spark, detail_pages, files_per_trigger, "detail_pages").withColumn("kind", F.lit("clip"))
+    search, clips = (read_landed_stream(spark, path, files_per_trigger, table, all_at_once=True).withColumn("kind", F.lit(kind))
+                     for path, table, kind in ((search_pages, "search_pages", "search"), (detail_pages, "detail_pages", "clip")))
     return search.unionByName(clips, allowMissingColumns=True)
 
 
