@@ -8,7 +8,10 @@ so the driver never holds the names, and only names, sizes and times are read.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from datetime import datetime, timezone
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,6 +37,27 @@ def folder_exists(folder: str) -> bool:
     return files.get_file_info(path).type == fs.FileType.Directory
 
 
+def _files_in(folder: str) -> Iterator[tuple[str, int, datetime]]:
+    """Name, size and time of change of each file in a folder.
+
+    A folder of the local file system is read entry by entry, so its listing is never held whole.
+    """
+    files, path = _open(folder)
+    if not isinstance(files, fs.LocalFileSystem):
+        for info in files.get_file_info(fs.FileSelector(path)):
+            if info.type == fs.FileType.File:
+                yield info.base_name, info.size, info.mtime
+        return
+    with os.scandir(path) as entries:
+        for entry in entries:
+            try:
+                if entry.is_file():
+                    found = entry.stat()
+                    yield entry.name, found.st_size, datetime.fromtimestamp(found.st_mtime, timezone.utc)
+            except FileNotFoundError:
+                pass  # moved or removed since the folder was opened
+
+
 class ArchiveFolders(DataSource):
     """``spark.read.format("archive_folders")`` with options ``tmp`` and ``output``, of which one may be missing."""
 
@@ -57,12 +81,9 @@ class FolderReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         location, folder = partition.value
-        files, path = _open(folder)
-        found = [f for f in files.get_file_info(fs.FileSelector(path)) if f.type == fs.FileType.File]
-        for start in range(0, len(found), BATCH):
-            some = found[start:start + BATCH]
-            yield pa.record_batch([[location] * len(some), [f.base_name for f in some], [f.size for f in some],
-                                   [f.mtime for f in some]], schema=LISTING)
+        for some in batched(_files_in(folder), BATCH):
+            names, sizes, times = zip(*some)
+            yield pa.record_batch([[location] * len(some), names, sizes, times], schema=LISTING)
 
 
 def list_archive(spark: SparkSession, tmp_dir: str, output_dir: str) -> DataFrame:
